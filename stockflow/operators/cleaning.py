@@ -12,9 +12,10 @@ Rules, in order:
    left after steps 1-3 fails the job. Negative ledger stock and stockout
    are raised to 0; NULL stays NULL.
 
-"First row" is computed as the minimum of a struct led by ``src_line``, an
-aggregate that combines partially before the shuffle, so repeated rows and
-hot keys collapse map-side and no key is ever gathered into one task.
+"First row" is one ``min_by(column, src_line)`` aggregate per column: it
+combines partially before the shuffle, so repeated rows and hot keys
+collapse map-side and no key is ever gathered into one task, and Catalyst
+drops the aggregates (and the scanned columns) a report does not use.
 """
 
 from __future__ import annotations
@@ -27,10 +28,11 @@ from stockflow.functions.dates import day_or_fail
 
 
 def first_row_per_key(df: DataFrame, keys: list[str], order: str = S.SOURCE_POSITION) -> DataFrame:
-    """Keep the row with the smallest ``order`` per key (ties are copies)."""
+    """Keep the row with the smallest ``order`` per key (ties are copies,
+    so taking each column from the smallest ``order`` rebuilds that row)."""
     others = [c for c in df.columns if c not in keys and c != order]
-    packed = F.min(F.struct(F.col(order).alias(order), *[F.col(c) for c in others])).alias("_first")
-    return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in [order, *others]])
+    firsts = [F.min_by(F.col(c), F.col(order)).alias(c) for c in others]
+    return df.groupBy(*keys).agg(F.min(order).alias(order), *firsts)
 
 
 def clean_dim_sku(sku_master: DataFrame) -> DataFrame:

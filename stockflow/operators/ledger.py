@@ -134,8 +134,12 @@ def replay_policies(
     so a SKU's days are repeated once per policy of that SKU, and each
     policy and SKU is one replay group. Returns ``policy_keys`` and the 19
     ledger columns.
+
+    The policies side is hashed to the series' SKU partitioning (a shuffled
+    hash join built on the policies), so the series never moves again and
+    is never broadcast, and the replay keeps the series' parallelism.
     """
     lookup = dim_sku.select("sku_id", "lead_time_days", "tracking_type", "unit_cost", "unit_price")
-    staged = series_with_recent.join(policies, "sku_id", "inner").join(lookup, "sku_id", "inner")
+    staged = series_with_recent.join(policies.hint("shuffle_hash"), "sku_id", "inner").join(lookup, "sku_id", "inner")
     replayed = policy_replay(staged, [*policy_keys, "sku_id"])
     return value_ledger(replayed, keep=policy_keys)

@@ -17,6 +17,19 @@ from pyspark.sql import functions as F
 from stockflow.functions.dates import utc_day
 
 
+def spread_by_sku(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Hash-partition rows by ``sku_id`` into a fixed number of partitions
+    (``spark.sql.shuffle.partitions`` by default).
+
+    Series are small in bytes but costly per row downstream (windows and the
+    Python replay), so the partition count must not shrink with the byte
+    size, as adaptive coalescing would make it. Windows, lookups and the
+    replay all reuse this one partitioning, so it costs no extra shuffle.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, "sku_id")
+
+
 def demand_series(demand: DataFrame, value: str = "demand_units") -> DataFrame:
     """One row per SKU and day from the SKU's first to its last demand day.
 
@@ -25,7 +38,8 @@ def demand_series(demand: DataFrame, value: str = "demand_units") -> DataFrame:
     result keeps the SKU partitioning the window needed.
     """
     w = Window.partitionBy("sku_id").orderBy("date")
-    with_next = demand.select("sku_id", "date", value).withColumn("_next", F.lead("date").over(w))
+    spread = spread_by_sku(demand.select("sku_id", "date", value))
+    with_next = spread.withColumn("_next", F.lead("date").over(w))
     last_day = F.coalesce(F.date_sub(F.col("_next"), 1), F.col("date"))
     filled = with_next.select(
         "sku_id",

@@ -26,6 +26,7 @@ from stockflow.operators.policy import (
 )
 from stockflow.operators.replay import policy_replay as _replay
 from stockflow.operators.series import demand_calendar as _calendar
+from stockflow.operators.series import spread_by_sku
 from stockflow.plans import inputs
 from stockflow.session import output_root
 from stockflow.sources import raw
@@ -54,7 +55,8 @@ def policy_replay(spark: SparkSession, data_dir: str, policy: DataFrame | None =
     dim = inputs.dim_sku(spark, data_dir)
     series = inputs.series(spark, data_dir, dim)
     levels = policy if policy is not None else fit_policy(series, dim)
-    staged = series.join(levels.select("sku_id", "reorder_point", "order_up_to_level"), "sku_id", "inner").join(
+    levels = levels.select("sku_id", "reorder_point", "order_up_to_level").hint("shuffle_hash")
+    staged = series.join(levels, "sku_id", "inner").join(
         dim.select("sku_id", "lead_time_days", "tracking_type"), "sku_id", "inner"
     )
     replayed = _replay(staged, ["sku_id"])
@@ -105,7 +107,7 @@ def lines_ledger(
     fractional totals kept."""
     dim = inputs.dim_sku(spark, data_dir)
     calendar = _calendar(raw.read_demand_lines(spark, data_dir), dim, start, end)
-    series = calendar.withColumn(
+    series = spread_by_sku(calendar).withColumn(
         "demand_units", F.when(F.col("demand_units") < 0, F.lit(0.0)).otherwise(F.col("demand_units"))
     )
     return ledger_from_series(series, dim, demand_type="double", **params)
