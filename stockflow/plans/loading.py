@@ -140,9 +140,26 @@ def star_csv_export(spark: SparkSession, data_dir: str, out_root: str | None = N
     return table_row_counts(written)
 
 
+# The writer puts NULL as an empty field and an empty string as "". On read,
+# Spark would map both to NULL, so a quoted empty field is read as this
+# marker first and then turned back into an empty string.
+_EMPTY_MARK = "\u0000"
+
+
 def read_star_csv(spark: SparkSession, root: str, table: str, run_id: str | None = None) -> DataFrame:
-    """One exported star table read back with its star schema."""
-    return read_published(spark, root, table, fmt="csv", schema=S.STAR_SCHEMAS[table], options=CSV_OPTIONS, run_id=run_id)
+    """One exported star table read back with its star schema; NULL reads
+    back as NULL and an empty string as an empty string."""
+    schema = S.STAR_SCHEMAS[table]
+    options = {**CSV_OPTIONS, "emptyValue": _EMPTY_MARK}
+    df = read_published(spark, root, table, fmt="csv", schema=schema, options=options, run_id=run_id)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if f.dataType.typeName() == "string"
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 DEFAULT_ADHOC_SQL = """
