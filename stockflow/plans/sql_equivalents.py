@@ -510,13 +510,14 @@ positioned AS (
 )"""
 
 
-def _policy(position: str) -> str:
+def _policy(position: str, exact: bool = True) -> str:
+    num = "BIGINT" if exact else "DOUBLE"
     return f"""
 , moments AS (
     SELECT sku_id,
            count(*) FILTER (WHERE {position} <= 120) AS n,
-           CAST(sum(demand_units) FILTER (WHERE {position} <= 120) AS BIGINT) AS s1,
-           CAST(sum(CAST(demand_units AS BIGINT) * demand_units) FILTER (WHERE {position} <= 120) AS BIGINT) AS s2
+           CAST(sum(demand_units) FILTER (WHERE {position} <= 120) AS {num}) AS s1,
+           CAST(sum(CAST(demand_units AS {num}) * demand_units) FILTER (WHERE {position} <= 120) AS {num}) AS s2
     FROM positioned GROUP BY sku_id
 ),
 stats AS (
@@ -533,7 +534,7 @@ policy AS (
     )
 ),
 sized AS (
-    SELECT sku_id, lead_time_days, avg_daily, std_daily, safety_stock, reorder_point,
+    SELECT sku_id, tracking_type, lead_time_days, avg_daily, std_daily, safety_stock, reorder_point,
            CASE WHEN lead_time_days IS NOT NULL AND tracking_type = 'serialised'
                 THEN greatest(reorder_point + avg_daily * 7.0, 1.0) ELSE reorder_point + avg_daily * 7.0 END AS order_up_to_level,
            CAST(lead_time_days + 7 AS INTEGER) AS target_days,
@@ -542,7 +543,10 @@ sized AS (
 )"""
 
 
-SKU_POLICY_SQL = WITH_DEMAND.rstrip() + _SERIES + _policy("pos") + "\nSELECT * FROM sized"
+SKU_POLICY_SQL = WITH_DEMAND.rstrip() + _SERIES + _policy("pos") + """
+SELECT sku_id, lead_time_days, avg_daily, std_daily, safety_stock, reorder_point, order_up_to_level,
+       target_days, overstock_days
+FROM sized"""
 
 RECENT_DEMAND_SQL = WITH_DEMAND.rstrip() + _SERIES + """
 SELECT sku_id, "date", CAST(demand_units AS INTEGER) AS demand_units,
@@ -567,6 +571,282 @@ SELECT s.sku_id, s.avg_daily, s.std_daily, s.safety_stock, s.reorder_point, s.or
        s.reorder_point - CAST(l.reorder_point AS DOUBLE) AS reorder_point_change
 FROM sized s LEFT JOIN latest l ON s.sku_id = l.sku_id"""
 
+def replay_sql(keys: list[str]) -> str:
+    """A recursive CTE ``replay`` stepping each (keys, SKU) one day at a
+    time. Needs CTEs ``pol`` (keys, sku_id, s, up_to, lead, serial) and
+    ``days`` (sku_id, pos from 1, want). Day 0 is the opening state."""
+    k = "".join(f"{c}, " for c in keys)
+    rk = "".join(f"r.{c}, " for c in keys)
+    pk_join = "".join(f" AND p.{c} = r.{c}" for c in keys)
+    return f"""
+replay AS (
+    SELECT {k}sku_id, 0 AS pos,
+           CASE WHEN serial THEN round_even(up_to, 0) ELSE up_to END AS stock,
+           CAST(NULL AS BIGINT) AS due_pos, CAST(0.0 AS DOUBLE) AS due_qty,
+           CAST(0.0 AS DOUBLE) AS sold, CAST(0.0 AS DOUBLE) AS lost,
+           CAST(0.0 AS DOUBLE) AS ordered, CAST(0.0 AS DOUBLE) AS received
+    FROM pol
+    UNION ALL
+    SELECT {k}sku_id, pos, stock2,
+           CASE WHEN ord > 0 THEN pos + lead WHEN still_open THEN due_pos END,
+           CASE WHEN ord > 0 THEN ord WHEN still_open THEN due_qty ELSE 0.0 END,
+           sell, want - sell, ord, got
+    FROM (
+        SELECT *, CASE WHEN NOT still_open AND stock2 <= s
+                       THEN CASE WHEN serial THEN ceil(greatest(up_to - stock2, 0.0)) ELSE greatest(up_to - stock2, 0.0) END
+                       ELSE 0.0 END AS ord
+        FROM (
+            SELECT *, stock1 - sell AS stock2 FROM (
+                SELECT *, least(stock1, want) AS sell FROM (
+                    SELECT {rk}r.sku_id, x.pos, CAST(x.want AS DOUBLE) AS want, p.s, p.up_to, p.lead, p.serial,
+                           r.due_pos, r.due_qty,
+                           CASE WHEN r.due_pos = x.pos THEN r.due_qty ELSE 0.0 END AS got,
+                           r.stock + CASE WHEN r.due_pos = x.pos THEN r.due_qty ELSE 0.0 END AS stock1,
+                           coalesce(r.due_pos > x.pos, false) AS still_open
+                    FROM replay r
+                    JOIN days x ON x.sku_id = r.sku_id AND x.pos = r.pos + 1
+                    JOIN pol p ON p.sku_id = r.sku_id{pk_join}
+                ) a
+            ) b
+        ) c
+    ) d
+)"""
+
+
+def ledger_columns_sql(demand_type: str = "INTEGER") -> str:
+    """The 19 ledger columns from ``replayed`` rows (replay state joined to
+    the series, the policy and the catalogue)."""
+    r = "greatest(recent_avg, 0.1)"
+    over = f"greatest(0.0, stock - CAST(overstock_days AS DOUBLE) * {r})"
+    return f"""
+    sku_id, "date", CAST(want_units AS {demand_type}) AS demand_units,
+    CAST({round_even_2('sold')} AS DECIMAL(12,2)) AS units_sold,
+    CAST({round_even_2('lost')} AS DECIMAL(12,2)) AS stockout_units,
+    CAST({round_even_2('stock')} AS DECIMAL(12,2)) AS on_hand_units,
+    CAST({round_even_2('due_qty')} AS DECIMAL(12,2)) AS in_transit_units,
+    CAST({round_even_2('ordered')} AS DECIMAL(12,2)) AS order_placed_units,
+    CAST({round_even_2('received')} AS DECIMAL(12,2)) AS received_units,
+    CAST({round_even_2(over)} AS DECIMAL(12,2)) AS overstock_units,
+    CAST(round_even(stock / {r} * 10, 0) / 10 AS DECIMAL(12,1)) AS days_of_cover,
+    CAST({round_even_2('reorder_point')} AS DECIMAL(12,2)) AS reorder_point,
+    CAST({round_even_2('order_up_to_level')} AS DECIMAL(12,2)) AS order_up_to_level,
+    CAST({round_even_2('safety_stock')} AS DECIMAL(12,2)) AS safety_stock,
+    CAST(CASE WHEN lost > 0 THEN 1 ELSE 0 END AS SMALLINT) AS is_stockout,
+    CAST(CASE WHEN {over} > 0 THEN 1 ELSE 0 END AS SMALLINT) AS is_overstock,
+    CAST({round_even_2(round_even_2('lost') + ' * (CAST(unit_price AS DOUBLE) - CAST(unit_cost AS DOUBLE))')} AS DECIMAL(14,2)) AS lost_sales_value,
+    CAST({round_even_2(round_even_2('stock') + ' * CAST(unit_cost AS DOUBLE)')} AS DECIMAL(14,2)) AS on_hand_value,
+    CAST({round_even_2(round_even_2(over) + ' * CAST(unit_cost AS DOUBLE)')} AS DECIMAL(14,2)) AS overstock_value"""
+
+
+_FITTED_REPLAY = _SERIES + _policy("pos") + """,
+recent AS (
+    SELECT sku_id, "date", pos, demand_units,
+           avg(CAST(demand_units AS DOUBLE)) OVER (PARTITION BY sku_id ORDER BY "date" ROWS BETWEEN 27 PRECEDING AND CURRENT ROW) AS recent_avg
+    FROM positioned
+),
+days AS (SELECT sku_id, pos, demand_units AS want FROM positioned),
+pol AS (
+    SELECT sku_id, reorder_point AS s, order_up_to_level AS up_to, lead_time_days AS lead,
+           coalesce(tracking_type = 'serialised', false) AS serial
+    FROM sized
+),""" + replay_sql([]) + """,
+replayed AS (
+    SELECT r.*, x."date", x.demand_units AS want_units, x.recent_avg, z.reorder_point, z.order_up_to_level,
+           z.safety_stock, z.overstock_days, d.unit_cost, d.unit_price
+    FROM replay r
+    JOIN recent x ON x.sku_id = r.sku_id AND x.pos = r.pos
+    JOIN sized z ON z.sku_id = r.sku_id
+    JOIN clean_dim_sku d ON d.sku_id = r.sku_id
+    WHERE r.pos >= 1
+)"""
+
+_RECURSIVE_DEMAND = "WITH RECURSIVE " + WITH_DEMAND[len("WITH "):].rstrip()
+
+POLICY_REPLAY_SQL = _RECURSIVE_DEMAND + _FITTED_REPLAY + """
+SELECT sku_id, "date", CAST(want_units AS INTEGER) AS demand_units, sold AS units_sold, lost AS stockout_units,
+       stock AS on_hand_units, due_qty AS in_transit_units, ordered AS order_placed_units, received AS received_units
+FROM replayed"""
+
+LEDGER_BACKTEST_SQL = _RECURSIVE_DEMAND + _FITTED_REPLAY + "\nSELECT" + ledger_columns_sql() + "\nFROM replayed"
+
+_POLICY_SETS = _SERIES + """,
+recent AS (
+    SELECT sku_id, "date", pos, demand_units,
+           avg(CAST(demand_units AS DOUBLE)) OVER (PARTITION BY sku_id ORDER BY "date" ROWS BETWEEN 27 PRECEDING AND CURRENT ROW) AS recent_avg
+    FROM positioned
+),
+days AS (SELECT sku_id, pos, demand_units AS want FROM positioned),
+chosen AS (
+    SELECT policy_set, sku_id, reorder_point, order_up_to_level FROM reorder_policies
+    QUALIFY row_number() OVER (PARTITION BY policy_set, sku_id ORDER BY created_at DESC, policy_id ASC) = 1
+),
+sized AS (
+    SELECT c.policy_set, c.sku_id, c.reorder_point, c.order_up_to_level, CAST(NULL AS DOUBLE) AS safety_stock,
+           CAST(d.lead_time_days + 28 AS INTEGER) AS overstock_days, d.lead_time_days, d.tracking_type
+    FROM chosen c JOIN clean_dim_sku d ON c.sku_id = d.sku_id
+    WHERE c.reorder_point IS NOT NULL AND c.order_up_to_level IS NOT NULL AND c.order_up_to_level >= c.reorder_point
+      AND c.sku_id IN (SELECT sku_id FROM days)
+),
+pol AS (
+    SELECT policy_set, sku_id, reorder_point AS s, order_up_to_level AS up_to, lead_time_days AS lead,
+           coalesce(tracking_type = 'serialised', false) AS serial
+    FROM sized
+),""" + replay_sql(["policy_set"]) + """,
+replayed AS (
+    SELECT r.*, x."date", x.demand_units AS want_units, x.recent_avg, z.reorder_point, z.order_up_to_level, z.safety_stock, z.overstock_days,
+           d.unit_cost, d.unit_price
+    FROM replay r
+    JOIN recent x ON x.sku_id = r.sku_id AND x.pos = r.pos
+    JOIN sized z ON z.sku_id = r.sku_id AND z.policy_set = r.policy_set
+    JOIN clean_dim_sku d ON d.sku_id = r.sku_id
+    WHERE r.pos >= 1
+),
+ledger AS (SELECT policy_set, """ + ledger_columns_sql() + """ FROM replayed),
+pairs AS (
+    SELECT policy_set, sku_id, CAST(sum(demand_units) AS BIGINT) AS total_demand,
+           CAST(sum(units_sold) AS DOUBLE) AS units_sold,
+           """ + fill("sum(units_sold)", "sum(demand_units)") + """ AS service_level_pct,
+           CAST(count(*) FILTER (WHERE is_stockout = 1) AS BIGINT) AS n_stockout_days,
+           CAST(count(*) FILTER (WHERE is_overstock = 1) AS BIGINT) AS n_overstock_days,
+           CAST(sum(lost_sales_value) AS DOUBLE) AS lost_sales_value,
+           CAST(sum(overstock_value) AS DOUBLE) AS overstock_value
+    FROM ledger GROUP BY policy_set, sku_id
+)"""
+
+POLICY_SET_BACKTEST_SQL = _RECURSIVE_DEMAND + _POLICY_SETS + "\nSELECT * FROM pairs"
+
+POLICY_SET_RANKING_SQL = _RECURSIVE_DEMAND + _POLICY_SETS + """
+, sets AS (
+    SELECT policy_set, CAST(count(*) AS BIGINT) AS n_skus,
+           sum(CAST(units_sold AS DECIMAL(22,2))) AS sold, CAST(sum(total_demand) AS BIGINT) AS demand,
+           sum(CAST(lost_sales_value AS DECIMAL(24,2))) AS lost, sum(CAST(overstock_value AS DECIMAL(24,2))) AS over_value
+    FROM pairs GROUP BY policy_set
+)
+SELECT policy_set, n_skus, """ + fill("sold", "demand") + """ AS service_level_pct,
+       CAST(lost AS DOUBLE) AS lost_sales_value, CAST(over_value AS DOUBLE) AS overstock_value,
+       CAST(lost + over_value AS DOUBLE) AS money_at_stake
+FROM sets ORDER BY money_at_stake, policy_set"""
+
+_SWEEP = _SERIES + """,
+moments AS (
+    SELECT sku_id,
+           count(*) FILTER (WHERE pos <= 120) AS n,
+           CAST(sum(demand_units) FILTER (WHERE pos <= 120) AS BIGINT) AS s1,
+           CAST(sum(CAST(demand_units AS BIGINT) * demand_units) FILTER (WHERE pos <= 120) AS BIGINT) AS s2
+    FROM positioned GROUP BY sku_id
+),
+grid AS (SELECT * FROM (VALUES (1.28), (1.65), (2.05), (2.33)) a(z), (VALUES (7), (14)) b(review_days)),
+stats AS (
+    SELECT g.z, g.review_days, m.sku_id, d.lead_time_days, d.tracking_type,
+           greatest(CAST(s1 AS DOUBLE) / n, 0.001) AS avg_daily,
+           sqrt(greatest(CAST(n * s2 - s1 * s1 AS DOUBLE), 0.0)) / n AS std_daily
+    FROM moments m JOIN clean_dim_sku d ON m.sku_id = d.sku_id, grid g
+),
+policy AS (
+    SELECT *, avg_daily * lead_time_days + safety_stock AS reorder_point FROM (
+        SELECT *, CASE WHEN lead_time_days IS NOT NULL
+                       THEN CAST(z AS DOUBLE) * std_daily * sqrt(CAST(greatest(lead_time_days, 1) AS DOUBLE)) END AS safety_stock
+        FROM stats
+    )
+),
+sized AS (
+    SELECT CAST(z AS DOUBLE) AS z, review_days, sku_id, tracking_type, lead_time_days, safety_stock, reorder_point,
+           CASE WHEN lead_time_days IS NOT NULL AND tracking_type = 'serialised'
+                THEN greatest(reorder_point + avg_daily * CAST(review_days AS DOUBLE), 1.0)
+                ELSE reorder_point + avg_daily * CAST(review_days AS DOUBLE) END AS order_up_to_level,
+           CAST(lead_time_days + review_days + 21 AS INTEGER) AS overstock_days
+    FROM policy
+),
+recent AS (
+    SELECT sku_id, "date", pos, demand_units,
+           avg(CAST(demand_units AS DOUBLE)) OVER (PARTITION BY sku_id ORDER BY "date" ROWS BETWEEN 27 PRECEDING AND CURRENT ROW) AS recent_avg
+    FROM positioned
+),
+days AS (SELECT sku_id, pos, demand_units AS want FROM positioned),
+pol AS (
+    SELECT z, review_days, sku_id, reorder_point AS s, order_up_to_level AS up_to, lead_time_days AS lead,
+           coalesce(tracking_type = 'serialised', false) AS serial
+    FROM sized
+),""" + replay_sql(["z", "review_days"]) + """,
+replayed AS (
+    SELECT r.*, x."date", x.demand_units AS want_units, x.recent_avg, q.reorder_point, q.order_up_to_level, q.safety_stock, q.overstock_days,
+           d.unit_cost, d.unit_price
+    FROM replay r
+    JOIN recent x ON x.sku_id = r.sku_id AND x.pos = r.pos
+    JOIN sized q ON q.sku_id = r.sku_id AND q.z = r.z AND q.review_days = r.review_days
+    JOIN clean_dim_sku d ON d.sku_id = r.sku_id
+    WHERE r.pos >= 1
+),
+ledger AS (SELECT z, review_days, """ + ledger_columns_sql() + """ FROM replayed)"""
+
+POLICY_PARAMETER_SWEEP_SQL = _RECURSIVE_DEMAND + _SWEEP + """
+SELECT z, review_days, """ + fill("sum(units_sold)", "sum(demand_units)") + """ AS service_level_pct,
+       CAST(sum(lost_sales_value) AS DOUBLE) AS total_lost_sales,
+       CAST(sum(overstock_value) AS DOUBLE) AS total_overstock_value,
+       CAST(count(*) FILTER (WHERE is_stockout = 1) AS BIGINT) AS stockout_days,
+       CAST(count(*) FILTER (WHERE is_overstock = 1) AS BIGINT) AS overstock_days
+FROM ledger GROUP BY z, review_days ORDER BY z, review_days"""
+
+LINE_DAILY_TOTALS_SQL = f"""
+WITH lines AS (
+    SELECT DISTINCT ON (line_id) line_id, sku_id, {_utc_date('ordered_at')} AS d_day, quantity
+    FROM demand_lines WHERE sku_id IS NOT NULL
+)
+SELECT sku_id, d_day AS "date", CAST(count(*) AS BIGINT) AS n_lines, sum(quantity) AS demand_units
+FROM lines GROUP BY sku_id, d_day"""
+
+
+_LINES_SERIES = f"""
+, lines AS (
+    SELECT DISTINCT ON (line_id) line_id, sku_id, {_utc_date('ordered_at')} AS d_day, quantity
+    FROM demand_lines WHERE sku_id IS NOT NULL
+),
+totals AS (
+    SELECT sku_id, d_day, sum(quantity) AS q FROM lines
+    WHERE d_day BETWEEN DATE '2024-06-01' AND DATE '2026-06-01' GROUP BY sku_id, d_day
+),
+series AS (
+    SELECT s.sku_id, CAST(g.d AS DATE) AS "date",
+           CASE WHEN coalesce(t.q, 0.0) < 0 THEN 0.0 ELSE coalesce(t.q, 0.0) END AS demand_units
+    FROM clean_dim_sku s
+    CROSS JOIN generate_series(DATE '2024-06-01', DATE '2026-06-01', INTERVAL 1 DAY) AS g(d)
+    LEFT JOIN totals t ON t.sku_id = s.sku_id AND t.d_day = CAST(g.d AS DATE)
+    WHERE s.sku_id IS NOT NULL
+),
+positioned AS (
+    SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY "date") AS pos FROM series
+)"""
+
+_LINES_REPLAY = _LINES_SERIES + _policy("pos", exact=False) + """,
+recent AS (
+    SELECT sku_id, "date", pos, demand_units,
+           avg(demand_units) OVER (PARTITION BY sku_id ORDER BY "date" ROWS BETWEEN 27 PRECEDING AND CURRENT ROW) AS recent_avg
+    FROM positioned
+),
+days AS (SELECT sku_id, pos, demand_units AS want FROM positioned),
+pol AS (
+    SELECT sku_id, reorder_point AS s, order_up_to_level AS up_to, lead_time_days AS lead,
+           coalesce(tracking_type = 'serialised', false) AS serial
+    FROM sized
+),""" + replay_sql([]) + """,
+replayed AS (
+    SELECT r.*, x."date", x.demand_units AS want_units, x.recent_avg, z.reorder_point, z.order_up_to_level,
+           z.safety_stock, z.overstock_days, d.unit_cost, d.unit_price
+    FROM replay r
+    JOIN recent x ON x.sku_id = r.sku_id AND x.pos = r.pos
+    JOIN sized z ON z.sku_id = r.sku_id
+    JOIN clean_dim_sku d ON d.sku_id = r.sku_id
+    WHERE r.pos >= 1
+),
+clean_ledger AS (SELECT """ + ledger_columns_sql("DOUBLE") + """ FROM replayed)"""
+
+_RECURSIVE_DIM = "WITH RECURSIVE " + WITH_DIM[len("WITH "):].rstrip()
+
+LINES_LEDGER_SQL = _RECURSIVE_DIM + _LINES_REPLAY + "\nSELECT * FROM clean_ledger"
+
+LINES_BACKTEST_SQL = _RECURSIVE_DIM + _LINES_REPLAY + "," + _ACTIONS.lstrip() + """
+SELECT * FROM actions ORDER BY impact_value DESC NULLS LAST, sku_id"""
+
 ALL = {
     "clean_dim_sku": CLEAN_DIM_SKU_SQL,
     "clean_daily_demand": CLEAN_DAILY_DEMAND_SQL,
@@ -614,4 +894,14 @@ ALL = {
     "recent_demand": RECENT_DEMAND_SQL,
     "demand_drift": DEMAND_DRIFT_SQL,
     "reorder_point_refit": REORDER_POINT_REFIT_SQL,
+    "policy_replay": POLICY_REPLAY_SQL,
+    "ledger_backtest": LEDGER_BACKTEST_SQL,
+    "streaming_ledger": LEDGER_BACKTEST_SQL,
+    "streaming_sku_service_level": SKU_SERVICE_LEVEL_SQL,
+    "streaming_daily_demand": LINE_DAILY_TOTALS_SQL,
+    "policy_set_backtest": POLICY_SET_BACKTEST_SQL,
+    "policy_set_ranking": POLICY_SET_RANKING_SQL,
+    "policy_parameter_sweep": POLICY_PARAMETER_SWEEP_SQL,
+    "lines_ledger": LINES_LEDGER_SQL,
+    "lines_backtest": LINES_BACKTEST_SQL,
 }
