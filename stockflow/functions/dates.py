@@ -5,15 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?$"
-
-
 def day_or_null(text: Column) -> Column:
     """The calendar day written at the start of ``text`` (``yyyy-mm-dd``),
     ignoring a time of day after a space or ``T``; NULL if it is not a
-    valid day."""
-    well_formed = text.rlike(_DAY_TEXT)
-    return F.when(well_formed, F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
+    valid day.
+
+    The shape is checked exactly by mapping every digit of the first ten
+    characters to ``d`` (``dddd-dd-dd``), with nothing or a space or ``T``
+    after them; the ten characters are then cast to a date, which rejects
+    days that do not exist. This is much cheaper per row than a pattern
+    match and a date formatter.
+    """
+    head = F.substring(text, 1, 10)
+    shaped = (F.translate(head, "0123456789", "dddddddddd") == F.lit("dddd-dd-dd")) & (
+        (F.length(text) == 10) | F.substring(text, 11, 1).isin(" ", "T")
+    )
+    return F.when(shaped, head.try_cast("date"))
 
 
 def day_or_fail(text: Column, what: str = "date") -> Column:

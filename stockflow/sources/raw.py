@@ -30,8 +30,8 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     not read.
     """
     declared = S.RAW_SCHEMAS[table]
-    present = set(raw_columns(spark, data_dir, table))
     df = spark.read.parquet(table_path(data_dir, table))
+    present = set(df.columns)
     cols = [
         F.col(f.name).cast(f.dataType).alias(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
         for f in declared.fields
