@@ -6,8 +6,9 @@ import pytest
 from compare import compare_rows, duckdb_rows
 
 from stockflow.plans import backtesting, loading, reporting, sql_equivalents
+from stockflow.streaming import jobs as streaming
 
-JOB_MODULES = (reporting, backtesting, loading)
+JOB_MODULES = (reporting, backtesting, loading, streaming)
 ORDERED = {"abc_class", "action_list", "worst_served_skus", "top_lost_sales", "top_stockout_days", "top_overstock_days"}
 
 
