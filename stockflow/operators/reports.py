@@ -65,32 +65,39 @@ def sku_revenue(ledger: DataFrame, dim_sku: DataFrame) -> DataFrame:
     )
 
 
-def running_total_desc(df: DataFrame, value: str, out: str = "running_total", partitions: int | None = None) -> DataFrame:
+def running_total_desc(
+    df: DataFrame, value: str, out: str = "running_total", partitions: int | None = None, grand: str | None = None
+) -> DataFrame:
     """Sum of ``value`` over all rows whose value is greater than or equal
     to the row's own (a RANGE frame: ties share one total). NULL values are
-    skipped by the sums and get the grand total.
+    skipped by the sums and get the grand total. With ``grand`` set, the
+    grand total is added as that column.
 
     A window ordered over the whole table would run in one task. Instead
     the rows are range-partitioned by falling value, so ties land in one
     partition; each partition runs the window on its own, and adds the sum
     of all partitions before it from a table of per-partition totals, one
-    row per partition and therefore small.
+    row per partition and therefore small. The grand total comes from the
+    same small table, so the whole job is one lazy plan: the input is
+    computed once, not once more per total.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    valued = df.where(F.col(value).isNotNull())
-    ranged = valued.repartitionByRange(n, F.col(value).desc()).withColumn("_part", F.spark_partition_id())
-    local = Window.partitionBy("_part").orderBy(F.col(value).desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    order = F.col(value).desc_nulls_last()
+    ranged = df.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id())
+    local = Window.partitionBy("_part").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     with_local = ranged.withColumn("_local", F.sum(value).over(local))
     totals = with_local.groupBy("_part").agg(F.sum(value).alias("_part_total"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", F.coalesce(F.sum("_part_total").over(before), F.lit(0)).alias("_offset"))
-    ranked = with_local.join(F.broadcast(offsets), "_part", "inner").select(
-        *df.columns, (F.col("_local") + F.col("_offset")).alias(out)
+    offsets = totals.select(
+        "_part",
+        F.coalesce(F.sum("_part_total").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_part_total").over(Window.partitionBy()).alias("_grand"),
     )
-    grand = valued.agg(F.sum(value)).scalar()
-    nulls = df.where(F.col(value).isNull()).select(*df.columns, grand.alias(out))
-    return ranked.unionByName(nulls)
+    joined = with_local.join(F.broadcast(offsets), "_part", "inner")
+    running = F.when(F.col(value).isNull(), F.col("_grand")).otherwise(F.col("_local") + F.col("_offset"))
+    extra = [F.col("_grand").alias(grand)] if grand else []
+    return joined.select(*df.columns, running.alias(out), *extra)
 
 
 def abc_class(revenue: DataFrame, cut_a: float = S.ABC_CUT_A, cut_b: float = S.ABC_CUT_B) -> DataFrame:
@@ -100,8 +107,7 @@ def abc_class(revenue: DataFrame, cut_a: float = S.ABC_CUT_A, cut_b: float = S.A
     rounded to 1 decimal; the cuts apply to the rounded share, own revenue
     included. NULL ``cum_pct`` (zero grand total) gives C.
     """
-    with_running = running_total_desc(revenue, "revenue")
-    joined = with_running.withColumn("grand_total", revenue.agg(F.sum("revenue")).scalar())
+    joined = running_total_desc(revenue, "revenue", grand="grand_total")
     cum_pct = pct_half_up(F.col("running_total").cast("long"), F.col("grand_total").cast("long"), 1)
     classified = joined.select(
         "sku_id",

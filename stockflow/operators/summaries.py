@@ -245,9 +245,11 @@ def abc_summary(abc: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"),
         F.sum("revenue").alias("_rev"),
     )
-    n_all = abc.agg(F.count(F.lit(1))).scalar()
-    grand = abc.agg(F.sum("revenue")).scalar()
     joined = classes.join(per_class, "abc_class", "left")
+    # Totals over the (at most three) class rows, so the ABC plan runs once.
+    everything = Window.partitionBy()
+    n_all = F.coalesce(F.sum("_n").over(everything), F.lit(0))
+    grand = F.sum("_rev").over(everything)
     return joined.select(
         "abc_class",
         F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("n_skus"),

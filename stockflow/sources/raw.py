@@ -8,7 +8,6 @@ can be checked first with :func:`stockflow.operators.validation.raw_column_check
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockflow import schema as S
 
@@ -26,17 +25,13 @@ def raw_columns(spark: SparkSession, data_dir: str, table: str) -> list[str]:
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A raw table with its declared schema.
 
-    Declared columns missing from the files read as NULL; extra columns are
-    not read.
+    The schema is given to the reader, so no job is spent inferring it from
+    file footers, and columns bind by name: declared columns missing from
+    the files read as NULL; extra columns are not read. A file whose column
+    has another type fails the read rather than being silently converted.
     """
     declared = S.RAW_SCHEMAS[table]
-    df = spark.read.parquet(table_path(data_dir, table))
-    present = set(df.columns)
-    cols = [
-        F.col(f.name).cast(f.dataType).alias(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
-        for f in declared.fields
-    ]
-    return df.select(*cols)
+    return spark.read.schema(declared).parquet(table_path(data_dir, table))
 
 
 def read_sku_master(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,3 +59,17 @@ def test_replay_input_is_not_reshuffled(spark, data_dir):
     below = plan[plan.index("FlatMapGroupsInPandas"):]
     first_exchange = below[below.index("Exchange"):].splitlines()[0]
     assert "REPARTITION_BY_NUM" in first_exchange
+
+
+@pytest.mark.parametrize("name", ["abc_class", "abc_summary", "abc_service_level", "abc_action_matrix"])
+def test_abc_reports_build_without_running_jobs(spark, data_dir, name):
+    # Totals are part of the plan, so the ledger is not aggregated once per
+    # total before the report itself runs.
+    tracker = spark.sparkContext.statusTracker()
+    group = f"build-{name}"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        getattr(reporting, name)(spark, data_dir)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert tracker.getJobIdsForGroup(group) == []
