@@ -14,6 +14,7 @@ from stockflow.operators.summaries import table_row_counts
 from stockflow.plans import inputs
 from stockflow.session import output_root
 from stockflow.sources import raw
+from stockflow.sources.landed_csv import read_landed_csv
 from stockflow.sources.published import commit_run, publish, read_published, write_run
 
 STAR_RAW_TABLES = (S.RAW_SKU_MASTER, S.RAW_DAILY_DEMAND, S.RAW_STOCK_LEDGER)
@@ -81,21 +82,17 @@ def _fail_on_problems(problems: DataFrame, what: str) -> None:
         raise StarLoadError(f"{what}: {detail}")
 
 
-def star_load(spark: SparkSession, data_dir: str, star_root: str | None = None) -> DataFrame:
-    """Clean the three raw tables and publish them together as the star.
-
-    Order: check columns, clean, write the new run (not yet visible),
-    audit the written tables for NULL keys, NULL demand, repeated keys and
-    orphan SKUs, and only then commit. On any violation the job fails and
-    the earlier star stays current. A rerun, also after a stop part way
-    through, publishes the same three tables. Returns the row count of each
-    published table.
+def publish_star(sku_master: DataFrame, daily_demand: DataFrame, stock_ledger: DataFrame, root: str) -> DataFrame:
+    """Clean three raw tables and publish them together as the star under
+    ``root``.
+
+    The new run is written first (not yet visible), the written tables are
+    audited for NULL keys, NULL demand, repeated keys and orphan SKUs, and
+    only then committed. On any violation the job fails and the earlier
+    star stays current. Returns the row count of each published table.
     """
-    root = star_root or f"{output_root(spark)}/star"
-    _fail_on_problems(raw_column_check(spark, data_dir), "raw columns")
-    star = cleaning.clean_star(
-        raw.read_sku_master(spark, data_dir), raw.read_daily_demand(spark, data_dir), raw.read_stock_ledger(spark, data_dir)
-    )
+    spark = sku_master.sparkSession
+    star = cleaning.clean_star(sku_master, daily_demand, stock_ledger)
     sort = {S.FACT_DAILY_DEMAND: ["sku_id", "date"], S.FACT_INVENTORY: ["sku_id", "date"], S.DIM_SKU: ["sku_id"]}
     run_id = write_run(star, root, sort_within=sort)
     written = {name: read_published(spark, root, name, run_id=run_id) for name in S.STAR_TABLES}
@@ -104,6 +101,35 @@ def star_load(spark: SparkSession, data_dir: str, star_root: str | None = None)
     return table_row_counts(written)
 
 
+def star_load(spark: SparkSession, data_dir: str, star_root: str | None = None) -> DataFrame:
+    """Check the columns of the three landed raw tables, clean them and
+    publish them together as the star (see :func:`publish_star`).
+
+    A rerun, also after a stop part way through, publishes the same three
+    tables. Returns the row count of each published table.
+    """
+    root = star_root or f"{output_root(spark)}/star"
+    _fail_on_problems(raw_column_check(spark, data_dir), "raw columns")
+    return publish_star(
+        raw.read_sku_master(spark, data_dir), raw.read_daily_demand(spark, data_dir), raw.read_stock_ledger(spark, data_dir), root
+    )
+
+
+def star_load_csv(spark: SparkSession, csv_dir: str, star_root: str | None = None, multi_line: bool = False) -> DataFrame:
+    """The star load for raw tables landed as headered CSV:
+    ``<csv_dir>/<table>.csv`` (a file or a folder of part files) for
+    ``sku_master``, ``daily_demand`` and ``stock_ledger``.
+
+    Each file's header is checked before anything is read, rows are
+    numbered in file order to decide which copy of a key is first, and the
+    rest is :func:`publish_star`.
+    """
+    root = star_root or f"{output_root(spark)}/star"
+    base = csv_dir.rstrip("/")
+    landed = {t: read_landed_csv(spark, f"{base}/{t}.csv", t, multi_line=multi_line) for t in STAR_RAW_TABLES}
+    return publish_star(landed[S.RAW_SKU_MASTER], landed[S.RAW_DAILY_DEMAND], landed[S.RAW_STOCK_LEDGER], root)
+
+
 def read_star(spark: SparkSession, star_root: str) -> dict[str, DataFrame]:
     """The three tables of the current star under ``star_root``."""
     return {name: read_published(spark, star_root, name) for name in S.STAR_TABLES}
