@@ -10,6 +10,8 @@ top-k reports are broken by ``sku_id`` and then ``date``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,26 +142,30 @@ def period_lost_sales(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("sku_id").agg(round_whole_half_up(F.sum("lost_sales_value")).alias("total_lost_sales"))
 
 
-def action_list(ledger: DataFrame, dim_sku: DataFrame) -> DataFrame:
+def action_list(ledger: DataFrame, dim_sku: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """SKUs stocked out or overstocked on their own latest day, by falling
     money at stake.
 
     Impact is the SKU's whole-period lost sales if stocked out that day,
     else that day's overstock value. Latest row and period total come from
-    one aggregation pass per SKU.
+    one aggregation pass per SKU. ``by`` names extra keys of a ledger that
+    holds several backtests (such as ``policy_set``): each is ranked on its
+    own, in order of those keys.
     """
+    keys = [*by, "sku_id"]
     cols = ["on_hand_units", "reorder_point", "overstock_value", "is_stockout", "is_overstock"]
-    per_sku = ledger.groupBy("sku_id").agg(
+    per_sku = ledger.groupBy(*keys).agg(
         F.max_by(F.struct("date", *cols), "date").alias("_last"),
         round_whole_half_up(F.sum("lost_sales_value")).alias("total_lost_sales"),
     )
-    flat = per_sku.select("sku_id", *[F.col(f"_last.{c}").alias(c) for c in cols], "total_lost_sales")
+    flat = per_sku.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in cols], "total_lost_sales")
     flagged = flat.where((F.col("is_stockout") == 1) | (F.col("is_overstock") == 1))
     joined = flagged.join(dim_sku.select("sku_id", "sku_name", "category"), "sku_id", "inner")
     impact = F.when(F.col("is_stockout") == 1, F.col("total_lost_sales")).otherwise(
         F.col("overstock_value").cast("double")
     )
     return joined.select(
+        *by,
         "sku_id",
         "sku_name",
         "category",
@@ -170,7 +176,7 @@ def action_list(ledger: DataFrame, dim_sku: DataFrame) -> DataFrame:
         "is_stockout",
         "is_overstock",
         impact.alias("impact_value"),
-    ).orderBy(F.col("impact_value").desc_nulls_last(), F.col("sku_id"))
+    ).orderBy(*[F.col(k) for k in by], F.col("impact_value").desc_nulls_last(), F.col("sku_id"))
 
 
 def top_lost_sales(ledger: DataFrame, k: int = 5) -> DataFrame:

@@ -182,6 +182,13 @@ def policy_set_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pair_outcomes(policy_set_ledger(spark, data_dir), ["policy_set", "sku_id"])
 
 
+def policy_set_action_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The action list of each candidate policy set: SKUs stocked out or
+    overstocked on their latest backtest day under that set, by falling
+    money at stake, so planners can see what each set would leave to fix."""
+    return reports.action_list(policy_set_ledger(spark, data_dir), inputs.dim_sku(spark, data_dir), by=["policy_set"])
+
+
 def policy_set_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse-wide outcome per candidate policy set."""
     pairs = policy_set_backtest(spark, data_dir)

@@ -9,7 +9,7 @@ from stockflow.plans import backtesting, loading, reporting, sql_equivalents
 from stockflow.streaming import jobs as streaming
 
 JOB_MODULES = (reporting, backtesting, loading, streaming)
-ORDERED = {"abc_class", "action_list", "worst_served_skus", "top_lost_sales", "top_stockout_days", "top_overstock_days"}
+ORDERED = {"abc_class", "action_list", "worst_served_skus", "top_lost_sales", "top_stockout_days", "top_overstock_days", "policy_set_action_list"}
 
 
 def job(name):
