@@ -89,7 +89,7 @@ def ledger_backtest(spark: SparkSession, data_dir: str, out_root: str | None = N
     root = out_root or f"{output_root(spark)}/ledger_backtest"
     ledger = build_backtest_ledger(spark, data_dir, **params)
     run_id = publish({S.FACT_INVENTORY: ledger}, root, sort_within={S.FACT_INVENTORY: ["sku_id", "date"]})
-    return read_published(spark, root, S.FACT_INVENTORY, run_id=run_id)
+    return read_published(spark, root, S.FACT_INVENTORY, schema=S.FACT_INVENTORY_SCHEMA, run_id=run_id)
 
 
 def demand_calendar(

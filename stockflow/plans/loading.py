@@ -95,7 +95,7 @@ def publish_star(sku_master: DataFrame, daily_demand: DataFrame, stock_ledger: D
     star = cleaning.clean_star(sku_master, daily_demand, stock_ledger)
     sort = {S.FACT_DAILY_DEMAND: ["sku_id", "date"], S.FACT_INVENTORY: ["sku_id", "date"], S.DIM_SKU: ["sku_id"]}
     run_id = write_run(star, root, sort_within=sort)
-    written = {name: read_published(spark, root, name, run_id=run_id) for name in S.STAR_TABLES}
+    written = {name: read_published(spark, root, name, schema=S.STAR_SCHEMAS[name], run_id=run_id) for name in S.STAR_TABLES}
     _fail_on_problems(validation.star_integrity_audit(written), "star integrity")
     commit_run(spark, root, run_id)
     return table_row_counts(written)
@@ -132,7 +132,7 @@ def star_load_csv(spark: SparkSession, csv_dir: str, star_root: str | None = Non
 
 def read_star(spark: SparkSession, star_root: str) -> dict[str, DataFrame]:
     """The three tables of the current star under ``star_root``."""
-    return {name: read_published(spark, star_root, name) for name in S.STAR_TABLES}
+    return {name: read_published(spark, star_root, name, schema=S.STAR_SCHEMAS[name]) for name in S.STAR_TABLES}
 
 
 CSV_OPTIONS = {
