@@ -24,9 +24,12 @@ from pyspark.sql import types as T
 from stockflow import schema as S
 from stockflow.operators.validation import column_problems
 
-# RFC 4180 quoting, as the star CSV export writes it.
+# RFC 4180 quoting, as the star CSV export writes it. With enforceSchema off,
+# every part file's header is checked against the column names, so a file
+# whose columns come in another order fails instead of being read by position.
 LANDED_CSV_OPTIONS = {
     "header": "true",
+    "enforceSchema": "false",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",

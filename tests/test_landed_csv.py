@@ -137,3 +137,13 @@ def test_whole_numbers_with_a_decimal_point_load_and_fractions_fail(spark):
     bad = spark.createDataFrame([("A-1", "2024-06-01", "3.7", "1", "0")], ledger.schema)
     with pytest.raises(Exception, match="not a whole number"):
         conform_schema(bad, S.RAW_STOCK_LEDGER).collect()
+
+
+def test_part_files_with_other_column_orders_fail(spark, tmp_path):
+    folder = tmp_path / "parts"
+    folder.mkdir()
+    # Made up for the test: two part files of one extract, columns swapped.
+    (folder / "part-0.csv").write_text("sku_id,date,demand_units\nA-1,2024-06-01,3\n")
+    (folder / "part-1.csv").write_text("date,sku_id,demand_units\n2024-06-02,A-1,4\n")
+    with pytest.raises(Exception, match="(?i)header|CSV_HEADER"):
+        read_landed_csv(spark, str(folder), S.RAW_DAILY_DEMAND).collect()
