@@ -91,8 +91,10 @@ def with_source_position(df: DataFrame, out: str = S.SOURCE_POSITION) -> DataFra
     Within one input split the rows keep their file order, and the splits
     of one file follow each other in file order. So a row's position is its
     offset inside its split plus the rows of all earlier splits. The split
-    sizes come from a table with one row per (file, split), which is small
-    (bounded by the number of splits, not rows) and is broadcast back.
+    sizes come from a table with one row per (file, split): bounded by the
+    number of splits, not rows, and broadcast back keyed by the split and a
+    64-bit hash of the path (files sharing one split never collide in
+    practice), so the paths themselves are not shipped to every task.
     """
     tagged = df.select(
         "*",
@@ -105,9 +107,13 @@ def with_source_position(df: DataFrame, out: str = S.SOURCE_POSITION) -> DataFra
     )
     earlier = Window.orderBy("_file", "_first_id").rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.select(
-        "_file", "_split", "_first_id", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")
+        F.xxhash64("_file").alias("_file_key"),
+        "_split",
+        "_first_id",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
     )
-    numbered = tagged.join(F.broadcast(offsets), ["_file", "_split"], "inner")
+    keyed = tagged.withColumn("_file_key", F.xxhash64("_file"))
+    numbered = keyed.join(F.broadcast(offsets), ["_file_key", "_split"], "inner")
     position = F.col("_offset") + (F.col("_row_id") - F.col("_first_id")) + F.lit(1)
     return numbered.select(*df.columns, position.cast("long").alias(out))
 
