@@ -81,3 +81,28 @@ def test_quarantine_tables_are_published(spark, data_dir, tmp_path):
     kept = loading.clean_daily_demand(spark, data_dir).count()
     raw_lines = spark.read.parquet(os.path.join(data_dir, "daily_demand.parquet")).select("src_line").distinct().count()
     assert kept + rejected.count() == raw_lines
+
+
+def test_raw_read_fills_absent_optional_columns_and_refuses_other_types(spark, data_dir, tmp_path):
+    from stockflow.sources import raw
+
+    landed = spark.read.parquet(os.path.join(data_dir, "sku_master.parquet"))
+    thin = tmp_path / "thin"
+    thin.mkdir()
+    # Made up for the test: a catalogue landed without two optional columns.
+    landed.drop("supplier", "noise_cv").write.parquet(str(thin / "sku_master.parquet"))
+    read = raw.read_sku_master(spark, str(thin))
+    assert read.schema == S.RAW_SKU_MASTER_SCHEMA
+    rows = read.collect()
+    assert len(rows) == landed.count()
+    assert all(r.supplier is None and r.noise_cv is None for r in rows)
+    assert sum(r.unit_cost is not None for r in rows) == landed.where("unit_cost IS NOT NULL").count()
+
+    retyped = tmp_path / "retyped"
+    retyped.mkdir()
+    # Made up for the test: lead times landed as text.
+    landed.withColumn("lead_time_days", landed["lead_time_days"].cast("string")).write.parquet(
+        str(retyped / "sku_master.parquet")
+    )
+    with pytest.raises(Exception):
+        raw.read_sku_master(spark, str(retyped)).collect()
