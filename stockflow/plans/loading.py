@@ -58,7 +58,7 @@ def rejected_demand_rows(spark: SparkSession, data_dir: str, out_root: str | Non
     root = out_root or f"{output_root(spark)}/quarantine/daily_demand"
     rejected = validation.rejected_demand_rows(raw.read_daily_demand(spark, data_dir), inputs.dim_sku(spark, data_dir))
     run_id = publish({"rejected_demand_rows": rejected}, root)
-    return read_published(spark, root, "rejected_demand_rows", run_id=run_id)
+    return read_published(spark, root, "rejected_demand_rows", schema=rejected.schema, run_id=run_id)
 
 
 def demand_line_quarantine(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -67,7 +67,7 @@ def demand_line_quarantine(spark: SparkSession, data_dir: str, out_root: str | N
     root = out_root or f"{output_root(spark)}/quarantine/demand_lines"
     problems = _line_quarantine(raw.read_demand_lines(spark, data_dir), inputs.dim_sku(spark, data_dir))
     run_id = publish({"demand_line_quarantine": problems}, root)
-    return read_published(spark, root, "demand_line_quarantine", run_id=run_id)
+    return read_published(spark, root, "demand_line_quarantine", schema=problems.schema, run_id=run_id)
 
 
 def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
