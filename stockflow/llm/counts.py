@@ -41,25 +41,32 @@ def table(rows: list[tuple], schema: str) -> pa.Table:
     return pa.table({name: pa.array(column, types[kind]) for (name, kind), column in zip(fields, columns, strict=True)})
 
 
-def _packed(keys: np.ndarray, width: int) -> bytes:
+def packed(keys: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of each key."""
     return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
 
 
-def _unpacked(data: bytes, width: int) -> np.ndarray:
+def unpacked(data: bytes, width: int) -> np.ndarray:
+    """The keys that :func:`packed` wrote."""
     keys = np.zeros((len(data) // width, 8), np.uint8)
     keys[:, :width] = np.frombuffer(data, np.uint8).reshape(-1, width)
     return keys.view("<u8").ravel()
 
 
+def shard_slices(keys: np.ndarray, shards: int, width: int = 8) -> Iterator[tuple[int, slice]]:
+    """Where the keys of each shard lie in sorted keys; shards are equal ranges of keys."""
+    shard = ((keys >> np.uint64(8 * width - 32)) * np.uint64(shards)) >> np.uint64(32)
+    bounds = np.searchsorted(shard, np.arange(shards + 1, dtype=np.uint64))
+    for own in np.flatnonzero(np.diff(bounds)).tolist():
+        yield own, slice(bounds[own], bounds[own + 1])
+
+
 def requests(block: int, keys: np.ndarray, weights: np.ndarray, kind: int, shards: int, width: int = 8) -> Iterator[tuple]:
     """Distinct keys below ``256**width`` with their summed weights, one row per shard."""
     distinct, places = np.unique(keys, return_inverse=True)
     sums = np.bincount(places, weights, len(distinct)).astype("<u4")
-    shard = ((distinct >> np.uint64(8 * width - 32)) * np.uint64(shards)) >> np.uint64(32)
-    bounds = np.searchsorted(shard, np.arange(shards + 1, dtype=np.uint64))
-    for own in np.flatnonzero(np.diff(bounds)).tolist():
-        part = slice(bounds[own], bounds[own + 1])
-        yield block, own, kind, _packed(distinct[part], width), sums[part].tobytes()
+    for own, part in shard_slices(distinct, shards, width):
+        yield block, own, kind, packed(distinct[part], width), sums[part].tobytes()
 
 
 def merged(requested: pa.Table, width: int = 8) -> Iterator[tuple[int, list[int], list[np.ndarray], np.ndarray, np.ndarray]]:
@@ -67,7 +74,7 @@ def merged(requested: pa.Table, width: int = 8) -> Iterator[tuple[int, list[int]
     rows = requested.to_pydict()
     for kind in sorted(set(rows["kind"])):
         own = [i for i, k in enumerate(rows["kind"]) if k == kind]
-        keys = [_unpacked(rows["keys"][i], width) for i in own]
+        keys = [unpacked(rows["keys"][i], width) for i in own]
         together = np.concatenate(keys)
         order = np.argsort(together)
         together = together[order]

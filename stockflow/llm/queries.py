@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import decontamination, exact_copies, language_model, mixing, ngram_join, personal_data, quality, secret_scan, token_files
+from stockflow.llm import decontamination, exact_copies, language_model, mixing, ngram_join, personal_data, quality, repeated_text, secret_scan, token_files
 from stockflow.llm.folders import new_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -145,3 +145,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of nearly equal documents: 90% of their three-word shingles in common."""
     return ngram_join.near_duplicates(read_table(spark, data_dir, "documents"), size=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each document that repeat 100 bytes of earlier text."""
+    found = repeated_text.repeated_passages(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
