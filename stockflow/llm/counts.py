@@ -9,7 +9,7 @@ and a key that is in every document costs one entry per block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +22,10 @@ BLOCK_BYTES = 8_000_000
 COUNTS = "block long, shard int, kind int, keys binary, counts binary"
 
 
-def block_count(docs: DataFrame, text_column: str) -> int:
+def block_count(docs: DataFrame, text_column: str, block_bytes: int = BLOCK_BYTES) -> int:
     """How many blocks, and shards, the texts need."""
     size = docs.agg(F.sum(F.octet_length(text_column)).alias("n")).first()["n"] or 0
-    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BLOCK_BYTES + 1)
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // block_bytes + 1)
 
 
 def block_of(id_column: str, text_column: str, blocks: int) -> Column:
@@ -69,12 +69,12 @@ def requests(block: int, keys: np.ndarray, weights: np.ndarray, kind: int, shard
         yield block, own, kind, packed(distinct[part], width), sums[part].tobytes()
 
 
-def merged(requested: pa.Table, width: int = 8) -> Iterator[tuple[int, list[int], list[np.ndarray], np.ndarray, np.ndarray]]:
+def merged(requested: pa.Table, widths: Sequence[int] = (8,)) -> Iterator[tuple[int, list[int], list[np.ndarray], np.ndarray, np.ndarray]]:
     """Per kind in a shard: blocks, the keys of each, all distinct keys and their sums."""
     rows = requested.to_pydict()
     for kind in sorted(set(rows["kind"])):
         own = [i for i, k in enumerate(rows["kind"]) if k == kind]
-        keys = [unpacked(rows["keys"][i], width) for i in own]
+        keys = [unpacked(rows["keys"][i], widths[kind]) for i in own]
         together = np.concatenate(keys)
         order = np.argsort(together)
         together = together[order]
@@ -83,12 +83,15 @@ def merged(requested: pa.Table, width: int = 8) -> Iterator[tuple[int, list[int]
         yield kind, [rows["block"][i] for i in own], keys, together[first], np.add.reduceat(counts.astype(np.int64), first)
 
 
-def answers(asked: DataFrame, width: int = 8) -> DataFrame:
-    """Answer the requests: ``counts`` holds the sums for a request's keys in their order."""
+def answers(asked: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Answer the requests: ``counts`` holds the sums for a request's keys in their order.
+
+    ``widths`` gives the bytes per key of each kind.
+    """
 
     def answer(requested: pa.Table) -> pa.Table:
         shard, rows = requested.column("shard")[0].as_py(), []
-        for kind, blocks, keys, distinct, sums in merged(requested, width):
+        for kind, blocks, keys, distinct, sums in merged(requested, widths):
             for block, own in zip(blocks, keys, strict=True):
                 rows.append((block, shard, kind, b"", sums[np.searchsorted(distinct, own)].astype("<u4").tobytes()))
         return table(rows, COUNTS)

@@ -25,6 +25,8 @@ FAILURE = 0.8
 
 _BEGIN, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 _WORDS, _PAIRS = 0, 1
+#: Bytes that words and pairs are counted by. Six tell 10**7 pairs in a shard apart but for a few.
+_WIDTHS = (8, 6)
 
 
 def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,7 +46,7 @@ def _pairs(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Each token hashed with the one before it."""
     before = np.append(_BEGIN, tokens[:-1]) if len(tokens) else tokens
     before[np.cumsum(sizes)[:-1]] = _BEGIN
-    return tx.mix(before * np.uint64(3) + tokens)
+    return tx.mix(before * np.uint64(3) + tokens) >> np.uint64(64 - 8 * _WIDTHS[_PAIRS])
 
 
 def _vocabulary(table: pa.Table) -> pa.Table:
@@ -103,7 +105,8 @@ def score_documents(docs: DataFrame, train: Column, id_column: str = "doc_id", t
         block, (tokens, sizes) = table.column("block")[0].as_py(), _tokens(table.column("text"))
         trained = np.repeat(table.column("train").to_numpy(), sizes).astype(np.float64)
         rows = list(counts.requests(block, tokens, trained, _WORDS, blocks))
-        return counts.table(rows + list(counts.requests(block, _pairs(tokens, sizes), trained, _PAIRS, blocks)), counts.COUNTS)
+        rows += counts.requests(block, _pairs(tokens, sizes), trained, _PAIRS, blocks, _WIDTHS[_PAIRS])
+        return counts.table(rows, counts.COUNTS)
 
     words = blocked.where("train").select("text").mapInArrow(words_of, counts.COUNTS).groupBy("shard")
     total = words.applyInArrow(_vocabulary, "tokens long, distinct long").agg(F.sum("tokens"), F.sum("distinct")).first()
@@ -113,7 +116,7 @@ def score_documents(docs: DataFrame, train: Column, id_column: str = "doc_id", t
         return _scores(own, answers, tokens_all, distinct)
 
     by_block = blocked.groupBy("block")
-    answers = counts.answers(by_block.applyInArrow(ask, counts.COUNTS))
+    answers = counts.answers(by_block.applyInArrow(ask, counts.COUNTS), _WIDTHS)
     kind = blocked.schema["doc_id"].dataType.simpleString()
     result = f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double"
     scored = by_block.cogroup(answers.groupBy("block")).applyInArrow(walk, result)

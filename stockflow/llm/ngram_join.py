@@ -163,7 +163,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
         return counts.table(list(counts.requests(table.column("block")[0].as_py(), keys, np.ones(len(keys)), 0, blocks, _WIDTH)), counts.COUNTS)
 
     by_block = blocked.groupBy("block")
-    replies = counts.answers(by_block.applyInArrow(ask, counts.COUNTS), _WIDTH).groupBy("block")
+    replies = counts.answers(by_block.applyInArrow(ask, counts.COUNTS), [_WIDTH]).groupBy("block")
     prefixes = by_block.cogroup(replies).applyInArrow(lambda own, told: _prefixes(own, told, size, percent, names), _SETS.format(id=kind))
     sets = stored(prefixes, "shingle-sets")
 
