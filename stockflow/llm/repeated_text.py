@@ -26,6 +26,8 @@ from stockflow.llm import text as tx
 
 #: Bytes that an anchor is chosen by.
 ANCHOR = 32
+#: Bytes of text per block: positions take more memory than words.
+BLOCK_BYTES = 3_000_000
 _WIDTH = 6
 _ASKED = "block long, shard int, kind int, keys binary, contents binary, owners binary"
 _TOLD = "block long, shard int, kind int, flags binary"
@@ -84,7 +86,7 @@ def _stretches(chunk: tx.TextChunk, length: int) -> tuple[np.ndarray, ...]:
 def _block(table: pa.Table, length: int) -> Block:
     table = table.sort_by("doc_id").combine_chunks()
     ids = pc.fill_null(table.column("doc_id"), np.iinfo(np.int64).max).to_numpy()
-    chunks = list(tx.chunks(table.column("text").chunk(0))) if len(table) else []
+    chunks = list(tx.chunks(table.column("text").chunk(0), 1 << 18)) if len(table) else []
     parts = [_stretches(c, length) for c in chunks]
     columns = [np.concatenate(p) for p in zip(*parts, strict=True)]
     chunk = np.repeat(np.arange(len(chunks)), [len(p[0]) for p in parts])
@@ -218,7 +220,7 @@ def repeated_passages(docs: DataFrame, length: int = 100, id_column: str = "doc_
     others. Of equal rows one counts as the earlier. An empty table gives no
     rows. Other columns are not read.
     """
-    blocks = counts.block_count(docs, text_column)
+    blocks = counts.block_count(docs, text_column, BLOCK_BYTES)
     blocked = docs.select(
         counts.block_of(id_column, text_column, blocks).alias("block"),
         F.col(id_column).cast("long").alias("doc_id"),
