@@ -82,8 +82,8 @@ def mixture(
     a null token count is 0. An empty table stays empty.
     """
     names = {group: f"_mix_{group}" for group in groups}
-    tagged = docs.drop(result).withColumns({names[g]: c for g, c in groups.items()})
-    tagged = tagged.withColumn("_mix_tokens", F.coalesce(tokens.cast("long"), F.lit(0)))
+    tagged = docs.withColumns({names[g]: c for g, c in groups.items()})
+    tagged = tagged.withColumn("_mix_tokens", F.coalesce(tokens.cast("long"), F.lit(0))).drop(result)
     cells = stored(tagged.groupBy(*names.values()).agg(F.sum("_mix_tokens").alias("tokens")), "mixing")
     fitted = rake(cells, {names[g]: tempered_targets(cells, names[g], temperatures[g]) for g in groups})
     all_tokens = fitted.agg(F.sum("tokens").alias("n")).first()["n"] or 1

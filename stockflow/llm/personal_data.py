@@ -18,16 +18,19 @@ from pyspark.sql import functions as F
 from stockflow.llm.folders import stored
 
 _LOCAL, _HOST = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
+#: Two or more labels: up to a dot without a label after it, or any other character.
+_DOMAIN = rf"{_HOST}++\.{_HOST}[A-Za-z0-9.-]*?(?=\.(?!{_HOST})|[^A-Za-z0-9.-]|\z)"
 
 #: kind: (pattern, whether the pattern alone is enough). Patterns that could
 #: start anywhere in a run of characters start at its beginning, or where the
-#: match before ended, so that long runs are read once.
+#: match before ended, so that long runs are read once. Only single characters
+#: repeat without bound, as Java's matcher recurses for each round of a group.
 PATTERNS = {
-    "email": (rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_HOST}++(?:\.{_HOST}++)++", True),
+    "email": (rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_DOMAIN}", True),
     "ip": (r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", True),
-    "card": (r"[0-9](?:[\x20-]?[0-9]){12,}", True),
+    "card": (r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,18}(?![\x20-]?[0-9])", True),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", True),
-    "hidden_email": (rf"(?<!{_LOCAL}){_LOCAL}++ ?[\[(]at[\])] ?{_HOST}++(?: ?[\[(]dot[\])] ?{_HOST}++)++", False),
+    "hidden_email": (rf"(?<!{_LOCAL}){_LOCAL}++ ?[\[(]at[\])] ?{_HOST}++(?: ?[\[(]dot[\])] ?{_HOST}++){{1,5}}", False),
     "local_phone": (r"(?<![0-9+().-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])", False),
     "id_number": (r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", False),
 }
@@ -106,15 +109,16 @@ def personal_share(counts: Iterable[Row], rounds: int = 50) -> dict[tuple[str, i
 
     ``counts`` has ``kind``, ``votes`` (a bit per labeler) and ``n``. A
     two-class latent model with independent labelers is fitted by
-    expectation-maximisation, strict patterns taken as certain. Its inferred
+    expectation-maximisation, strict patterns taken as certain, from the prior
+    (ten candidates) that a labeler rarely votes for other text. Its inferred
     labels then fit the final classifier: naive Bayes over the votes and the kind.
     """
     rows = [(r["kind"], r["votes"], r["n"]) for r in counts]
     belief = {(k, v): 0.99 if v & 1 else 0.2 + 0.25 * (v >> 1 & 1) + 0.25 * (v >> 2) for k, v, _ in rows}
     for _ in range(rounds):
-        weight = {c: sum(n * (belief[k, v] if c else 1 - belief[k, v]) for k, v, n in rows) + 2 for c in (0, 1)}
+        weight = {c: sum(n * (belief[k, v] if c else 1 - belief[k, v]) for k, v, n in rows) + 10 for c in (0, 1)}
         hit = {
-            (c, b): (sum(n * (belief[k, v] if c else 1 - belief[k, v]) for k, v, n in rows if v >> b & 1) + 1) / weight[c]
+            (c, b): (sum(n * (belief[k, v] if c else 1 - belief[k, v]) for k, v, n in rows if v >> b & 1) + (5 if c else 1)) / weight[c]
             for c in (0, 1)
             for b in (1, 2)
         }

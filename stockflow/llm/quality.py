@@ -23,6 +23,8 @@ BITS = 18
 #: long before, so more documents would only cost time.
 TRAINING_ROWS = 32_000
 SHARDS = 8
+#: A word followed by itself is the same pair whatever the word.
+_AGAIN = np.uint64(0xA0761D6478BD642F)
 
 
 def _features(chunk: tx.TextChunk) -> tuple[np.ndarray, np.ndarray]:
@@ -30,7 +32,9 @@ def _features(chunk: tx.TextChunk) -> tuple[np.ndarray, np.ndarray]:
     words = tx.words(chunk, tx.PUNCTUATED, fold_case=False)
     document = np.repeat(np.arange(chunk.size), words.counts)
     follows = document[1:] == document[:-1]
-    pairs = tx.mix(words.hashes[:-1] * np.uint64(3) + words.hashes[1:])[follows]
+    pairs = tx.mix(words.hashes[:-1] * np.uint64(3) + words.hashes[1:])
+    pairs[words.hashes[1:] == words.hashes[:-1]] = _AGAIN
+    pairs = pairs[follows]
     slots = np.concatenate([words.hashes, pairs]) >> np.uint64(64 - BITS)
     document = np.concatenate([document, document[1:][follows]])
     order = np.argsort(document, kind="stable")
