@@ -23,37 +23,32 @@ def round_half_even(c: Column, digits: int) -> Column:
     return F.rint(c * F.lit(scale)) / F.lit(scale)
 
 
-def _int_div(a: Column, b: Column) -> Column:
-    """Exact floor division of two non-negative longs (b > 0)."""
-    return ((a - F.pmod(a, b)) / b).cast("long")
+def _whole(c: Column) -> Column:
+    """A whole number wide enough for any total in hundredths times 100."""
+    return c.cast("decimal(28,0)")
 
 
 def ratio_half_up(num: Column, den: Column, digits: int = 1) -> Column:
     """``num / den`` rounded half away from zero to ``digits`` decimals.
 
-    Both inputs are whole numbers (longs). The result is a double, or NULL
-    when ``den`` is 0 or NULL.
+    Both inputs are whole numbers. The result is a double, or NULL when
+    ``den`` is 0 or NULL.
     """
     m = 10**digits
-    n = num.cast("long")
-    d = den.cast("long")
-    an = F.abs(n)
-    ad = F.abs(d)
-    q = _int_div(F.lit(2 * m) * an + ad, F.lit(2) * ad)
-    sign = F.signum(n) * F.signum(d)
-    return F.when(d.isNull() | (d == 0) | n.isNull(), F.lit(None).cast("double")).otherwise(
-        sign * q.cast("double") / F.lit(float(m))
-    )
+    n, d = _whole(num), _whole(den)
+    twice = F.nullif(F.abs(d) * F.lit(2).cast("decimal(1,0)"), F.lit(0).cast("decimal(1,0)"))
+    q = F.call_function("div", F.abs(n) * F.lit(2 * m).cast("decimal(5,0)") + F.abs(d), twice)
+    return F.signum(n) * F.signum(d) * q.cast("double") / F.lit(float(m))
 
 
 def hundredths(c: Column) -> Column:
     """A two-decimal decimal value as a whole number of hundredths."""
-    return (c * F.lit(100)).cast("long")
+    return _whole(c * F.lit(100))
 
 
 def pct_half_up(part: Column, whole: Column, digits: int = 1) -> Column:
     """``100 * part / whole`` for whole-number inputs, rounded half up."""
-    return ratio_half_up(part.cast("long") * F.lit(100), whole, digits)
+    return ratio_half_up(part.cast("decimal(24,0)") * F.lit(100), whole, digits)
 
 
 def pct_of_decimal_sums(part: Column, whole: Column, digits: int = 1) -> Column:

@@ -47,9 +47,18 @@ def with_day(fact: DataFrame, what: str) -> DataFrame:
     return fact.withColumn("date", day_or_fail(F.col("date"), what))
 
 
-def known_skus(fact: DataFrame, dim_sku: DataFrame) -> DataFrame:
-    """Fact rows whose ``sku_id`` is in the dimension."""
-    return fact.join(dim_sku.select("sku_id"), "sku_id", "left_semi")
+def known_skus(fact: DataFrame, dim_sku: DataFrame, check: Column | None = None) -> DataFrame:
+    """Dated fact rows whose ``sku_id`` is in the dimension.
+
+    Rows of unknown SKUs are dropped only after their date was checked, and
+    ``check`` runs on the rows that stay. Both hold under every plan because
+    one condition needs the fact's and the dimension's columns: it can neither
+    move below the join nor be left out.
+    """
+    marked = fact.join(dim_sku.select("sku_id", F.lit(True).alias("_known")), "sku_id", "left")
+    known = F.coalesce(F.col("_known"), F.col("date") < F.lit("0001-01-01").cast("date"))
+    passed = known if check is None else F.when(known, check).otherwise(F.lit(False))
+    return marked.where(passed).drop("_known")
 
 
 def _non_negative(c: Column) -> Column:
@@ -61,11 +70,10 @@ def clean_daily_demand(daily_demand: DataFrame, dim_sku: DataFrame) -> DataFrame
     """The demand fact: one whole, non-negative demand per known SKU and day."""
     dated = with_day(daily_demand.select("sku_id", "date", "demand_units", S.SOURCE_POSITION), "daily_demand date")
     first = first_row_per_key(dated, ["sku_id", "date"])
-    kept = known_skus(first, dim_sku)
     demand = F.col("demand_units")
-    whole = _non_negative(demand).cast("int")
-    checked = F.when(demand.isNull(), F.raise_error(F.lit("NULL demand_units in cleaned daily demand"))).otherwise(whole)
-    return kept.select("sku_id", "date", checked.cast("int").alias("demand_units"))
+    missing = F.raise_error(F.lit("NULL demand_units in cleaned daily demand")).cast("boolean")
+    kept = known_skus(first, dim_sku, F.when(demand.isNull(), missing).otherwise(F.lit(True)))
+    return kept.select("sku_id", "date", _non_negative(demand).cast("int").alias("demand_units"))
 
 
 def clean_ledger(stock_ledger: DataFrame, dim_sku: DataFrame) -> DataFrame:

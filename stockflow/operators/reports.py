@@ -67,39 +67,31 @@ def sku_revenue(ledger: DataFrame, dim_sku: DataFrame) -> DataFrame:
     )
 
 
-def running_total_desc(
-    df: DataFrame, value: str, out: str = "running_total", partitions: int | None = None, grand: str | None = None
-) -> DataFrame:
+def running_total_desc(df: DataFrame, value: str, out: str = "running_total", grand: str | None = None) -> DataFrame:
     """Sum of ``value`` over all rows whose value is greater than or equal
     to the row's own (a RANGE frame: ties share one total). NULL values are
     skipped by the sums and get the grand total. With ``grand`` set, the
     grand total is added as that column.
 
     A window ordered over the whole table would run in one task. Instead
-    the rows are range-partitioned by falling value, so ties land in one
-    partition; each partition runs the window on its own, and adds the sum
-    of all partitions before it from a table of per-partition totals, one
-    row per partition and therefore small. The grand total comes from the
-    same small table, so the whole job is one lazy plan: the input is
-    computed once, not once more per total.
+    equal values are summed first, and each value falls in a bucket computed
+    from the value alone, so every evaluation agrees on it. Windows run
+    within buckets, and the sums of the buckets above come from a table with
+    one row per bucket, a few thousand at most.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = F.col(value).desc_nulls_last()
-    ranged = df.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id())
-    local = Window.partitionBy("_part").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    with_local = ranged.withColumn("_local", F.sum(value).over(local))
-    totals = with_local.groupBy("_part").agg(F.sum(value).alias("_part_total"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_part",
-        F.coalesce(F.sum("_part_total").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_part_total").over(Window.partitionBy()).alias("_grand"),
-    )
-    joined = with_local.join(F.broadcast(offsets), "_part", "inner")
-    running = F.when(F.col(value).isNull(), F.col("_grand")).otherwise(F.col("_local") + F.col("_offset"))
+    v = F.col("_value")
+    values = df.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("_value")).agg(F.sum(value).alias("_sum"))
+    values = values.withColumn("_bucket", F.floor(F.signum(v) * F.log1p(F.abs(v.cast("double"))) * 64))
+    above = Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    totals = values.groupBy("_bucket").agg(F.sum("_sum").alias("_total"))
+    offsets = totals.select("_bucket", F.coalesce(F.sum("_total").over(above), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy("_bucket").orderBy(v.desc())
+    running = values.withColumn("_local", F.sum("_sum").over(local)).join(F.broadcast(offsets), "_bucket")
+    running = running.select("_value", (F.col("_local") + F.col("_offset")).alias("_running"))
+    everything = F.broadcast(totals.agg(F.sum("_total").alias("_grand")))  # one row
+    joined = df.join(running, df[value] == F.col("_value"), "left").crossJoin(everything)
     extra = [F.col("_grand").alias(grand)] if grand else []
-    return joined.select(*df.columns, running.alias(out), *extra)
+    return joined.select(*[df[c] for c in df.columns], F.coalesce("_running", "_grand").alias(out), *extra)
 
 
 def abc_class(revenue: DataFrame, cut_a: float = S.ABC_CUT_A, cut_b: float = S.ABC_CUT_B) -> DataFrame:
@@ -133,8 +125,7 @@ def latest_state(ledger: DataFrame) -> DataFrame:
     history is sorted or gathered in one place.
     """
     others = [c for c in ledger.columns if c not in ("sku_id", "date")]
-    latest = ledger.groupBy("sku_id").agg(F.max_by(F.struct("date", *others), "date").alias("_row"))
-    return latest.select("sku_id", *[F.col(f"_row.{c}").alias(c) for c in ["date", *others]])
+    return ledger.groupBy("sku_id").agg(F.max("date").alias("date"), *[F.max_by(c, "date").alias(c) for c in others])
 
 
 def period_lost_sales(ledger: DataFrame) -> DataFrame:
@@ -154,11 +145,10 @@ def action_list(ledger: DataFrame, dim_sku: DataFrame, by: Sequence[str] = ()) -
     """
     keys = [*by, "sku_id"]
     cols = ["on_hand_units", "reorder_point", "overstock_value", "is_stockout", "is_overstock"]
-    per_sku = ledger.groupBy(*keys).agg(
-        F.max_by(F.struct("date", *cols), "date").alias("_last"),
+    flat = ledger.groupBy(*keys).agg(
+        *[F.max_by(c, "date").alias(c) for c in cols],
         round_whole_half_up(F.sum("lost_sales_value")).alias("total_lost_sales"),
     )
-    flat = per_sku.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in cols], "total_lost_sales")
     flagged = flat.where((F.col("is_stockout") == 1) | (F.col("is_overstock") == 1))
     joined = flagged.join(dim_sku.select("sku_id", "sku_name", "category"), "sku_id", "inner")
     impact = F.when(F.col("is_stockout") == 1, F.col("total_lost_sales")).otherwise(

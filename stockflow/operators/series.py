@@ -66,15 +66,15 @@ def lines_daily_totals(lines: DataFrame, start: str | None = None, end: str | No
     its share of one partition.
     """
     day = utc_day(F.col("ordered_at"))
-    one_per_line = (
-        lines.where(F.col("sku_id").isNotNull())
-        .select("line_id", "sku_id", day.alias("date"), "quantity")
-        .dropDuplicates(["line_id"])
-    )
+    dated = lines.where(F.col("sku_id").isNotNull()).select("line_id", "sku_id", "ordered_at", "quantity")
+    # The plain range, a day wider for any session time zone, reaches the scan; the day decides.
     if start is not None:
-        one_per_line = one_per_line.where(F.col("date") >= F.lit(start).cast("date"))
+        first = F.lit(start).cast("date")
+        dated = dated.where((F.col("ordered_at") >= F.date_sub(first, 1).cast("timestamp")) & (day >= first))
     if end is not None:
-        one_per_line = one_per_line.where(F.col("date") <= F.lit(end).cast("date"))
+        last = F.lit(end).cast("date")
+        dated = dated.where((F.col("ordered_at") < F.date_add(last, 2).cast("timestamp")) & (day <= last))
+    one_per_line = dated.select("line_id", "sku_id", day.alias("date"), "quantity").distinct()
     return one_per_line.groupBy("sku_id", "date").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("quantity").alias("demand_units"),

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_ROOT_CONF = "stockflow.output.root"
+OUTPUT_ROOT_CONF = "spark.stockflow.output.root"
 
 
 def build_session(master: str | None = None, app_name: str = "stockflow", **conf: str) -> SparkSession:
@@ -38,7 +38,7 @@ def build_session(master: str | None = None, app_name: str = "stockflow", **conf
 def output_root(spark: SparkSession) -> str:
     """The shared folder that stockflow jobs write to.
 
-    ``stockflow.output.root`` if set, else ``stockflow`` under the cluster's
+    ``spark.stockflow.output.root`` if set, else ``stockflow`` under the cluster's
     ``spark.checkpoint.dir``. Fails when neither is set: a job must never
     fall back to a folder only one machine can see.
     """
@@ -55,13 +55,6 @@ def output_root(spark: SparkSession) -> str:
     return checkpoint_dir.rstrip("/") + "/stockflow"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext`` checkpoints at ``spark.checkpoint.dir``."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(output_root(spark) + "/_checkpoints")
-
-
 def new_run_id() -> str:
     """A sortable, unique id for one run of a job."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")

@@ -71,7 +71,7 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
     """The latest committed run under ``root``, or None if there is none."""
     try:
         commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{root.rstrip('/')}/_commits")
-        row = commits.agg(F.max("run_id").alias("run_id")).first()
+        row = commits.agg(F.max_by("run_id", "committed_at").alias("run_id")).first()
     except AnalysisException:
         return None
     return row["run_id"] if row else None

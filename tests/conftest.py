@@ -38,7 +38,7 @@ def spark(tmp_path_factory):
         app_name="stockflow-tests",
         **{
             "spark.sql.shuffle.partitions": "8",
-            "stockflow.output.root": str(out),
+            "spark.stockflow.output.root": str(out),
             "spark.driver.memory": "4g",
         },
     )

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stockflow import schema as S
+from stockflow.functions import numeric
 from stockflow.operators import cleaning, reports, summaries, validation
 from stockflow.operators.ledger import ledger_from_series, value_ledger
 from stockflow.operators.policy import fit_policy, recent_demand
@@ -331,7 +332,7 @@ def test_abc_edges(spark, revenues, cum, classes):
 def test_running_total_spans_partitions(spark):
     values = [float(v % 37) for v in range(500)]
     df = spark.createDataFrame([(f"S{i:04d}", v) for i, v in enumerate(values)], "sku_id string, revenue double")
-    got = {r.sku_id: r.running_total for r in reports.running_total_desc(df, "revenue", partitions=7).collect()}
+    got = {r.sku_id: r.running_total for r in reports.running_total_desc(df, "revenue").collect()}
     for i, v in enumerate(values):
         assert got[f"S{i:04d}"] == sum(x for x in values if x >= v)
 
@@ -341,3 +342,39 @@ def test_ledger_from_series_flags_fixture_shape(spark):
     ledger = ledger_from_series(_series(spark, "A", [3, 3, 4, 2, 0, 12, 1, 1]), dim).collect()
     assert len(ledger) == 8
     assert all(not (r.is_stockout == 1 and r.is_overstock == 1) for r in ledger)
+
+
+def test_running_total_of_a_large_catalogue(spark):
+    """Totals equal a plain ordered window over 400,000 SKUs with a long tail and ties."""
+    revenue = spark.range(400_000).selectExpr("id AS sku_id", "CAST(floor(pow(id % 300000, 1.7) / 7) AS DOUBLE) AS revenue").toPandas()
+    got = reports.running_total_desc(spark.createDataFrame(revenue), "revenue").toPandas().set_index("sku_id")["running_total"]
+    by_value = revenue.groupby("revenue")["revenue"].sum().sort_index(ascending=False).cumsum()
+    assert (got.sort_index().to_numpy() == revenue["revenue"].map(by_value).to_numpy()).all()
+
+
+@pytest.mark.parametrize("broadcast", ["-1", "10485760"])
+def test_bad_date_of_unknown_sku_fails(spark, broadcast):
+    """A bad date fails whether or not the catalogue can be broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        dim = spark.createDataFrame([("A-1",)], "sku_id string")
+        rows = [("A-1", "2024-06-01", 1.0, 1), ("Z-9", "2024-06-31", 1.0, 2)]
+        with pytest.raises(Exception, match="date"):
+            cleaning.clean_daily_demand(spark.createDataFrame(rows, "sku_id string, date string, demand_units double, src_line long"), dim).collect()
+        rows = [("A-1", "2024-06-01", 1.0, 1), ("Z-9", "2024-06-30", None, 2)]
+        kept = cleaning.clean_daily_demand(spark.createDataFrame(rows, "sku_id string, date string, demand_units double, src_line long"), dim)
+        assert kept.count() == 1
+        rows[1] = ("A-1", "2024-06-30", None, 2)
+        bad = cleaning.clean_daily_demand(spark.createDataFrame(rows, "sku_id string, date string, demand_units double, src_line long"), dim)
+        with pytest.raises(Exception, match="NULL demand_units"):
+            bad.select("date").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("total", [5 * 10**15, 10**18])
+def test_percentages_of_very_large_totals(spark, total):
+    df = spark.createDataFrame([(total // 2000, total)], "part long, whole long")
+    got = df.select(numeric.pct_half_up(F.col("part"), F.col("whole"), 1), numeric.pct_half_up(F.col("whole"), F.col("whole"), 1)).first()
+    assert tuple(got) == (0.1, 100.0)  # 0.05 is a tie and rounds away from zero
