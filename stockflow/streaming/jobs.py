@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockflow import schema as S
 from stockflow.functions.dates import utc_day
-from stockflow.operators.cleaning import clean_daily_demand, clean_dim_sku, clean_ledger
+from stockflow.operators.cleaning import clean_daily_demand, clean_dim_sku, clean_ledger, first_row_per_key, with_day
 from stockflow.operators.ledger import build_ledger
 from stockflow.operators.reports import sku_service_level
 from stockflow.operators.series import lines_daily_totals
@@ -63,10 +63,24 @@ def _read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger
 
 
 def _landed_for(spark: SparkSession, root: str, schema, touched: DataFrame, keys: list[str]) -> DataFrame:
+    """All landed rows of the touched keys, read from their buckets alone."""
     landed = spark.read.schema(state.with_batch_id(schema)).parquet(f"{root}/{LANDED}")
+    buckets = [row[0] for row in touched.select(state.BUCKET).distinct().collect()]  # at most one per bucket
+    landed = landed.where(F.col(state.BUCKET).isin(buckets))
     return landed.join(touched, keys, "left_semi").drop(state.BATCH_ID)
 
 
+def _with_whole_demand(demand: DataFrame) -> DataFrame:
+    """Demand rows of SKUs whose first row of every day has a demand.
+
+    Where a copy without demand came first, the valid row may still be on
+    its way: the SKU keeps its earlier result until that row arrives.
+    """
+    first = first_row_per_key(with_day(demand, "daily_demand date"), ["sku_id", "date"])
+    waiting = first.where(F.col("demand_units").isNull()).select("sku_id").distinct()
+    return demand.join(waiting, "sku_id", "left_anti")
+
+
 def start_ledger_stream(
     spark: SparkSession,
     demand_source: str,
@@ -86,7 +100,7 @@ def start_ledger_stream(
         touched = rows.select("sku_id", state.BUCKET).where(F.col("sku_id").isNotNull()).distinct()
         landed = _landed_for(session, root, _with_extra(S.RAW_DAILY_DEMAND_SCHEMA, _BUCKET_FIELD), touched, ["sku_id", state.BUCKET])
         dim = clean_dim_sku(sku_master)
-        ledger = build_ledger(dim, clean_daily_demand(landed.drop(state.BUCKET), dim))
+        ledger = build_ledger(dim, clean_daily_demand(_with_whole_demand(landed.drop(state.BUCKET)), dim))
         state.append_rows(ledger, f"{root}/{RESULTS}", batch_id)
         rows.unpersist()
 
