@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from stockflow import schema as S
 from stockflow.functions.numeric import round_half_even
-from stockflow.operators.policy import _moment_inputs, mean_and_std, policy_levels, window_moments
+from stockflow.operators.policy import mean_and_std, policy_levels
 from stockflow.operators.replay import policy_replay
 from stockflow.operators.series import demand_series
 
@@ -92,14 +92,15 @@ def ledger_from_series(
     on its first ``window`` days. Only SKUs of ``dim_sku`` appear."""
     lookup = dim_sku.select("sku_id", "lead_time_days", "tracking_type", "unit_cost", "unit_price")
     staged = with_recent_avg(series.join(lookup, "sku_id", "inner"), recent_window, demand_col)
-    d, d2 = _moment_inputs(demand_col, staged.schema[demand_col].dataType)
-    whole = Window.partitionBy("sku_id")
-    n, s1, s2 = window_moments(F.col("_pos") <= F.lit(window), d, d2)
-    staged = staged.withColumns({"_n": n.over(whole), "_s1": s1.over(whole), "_s2": s2.over(whole)})
-    avg, std = mean_and_std(F.col("_n"), F.col("_s1"), F.col("_s2"))
-    levels = policy_levels(avg, std, F.col("lead_time_days"), F.col("tracking_type"), z, review_days, buffer_days)
+    avg, std = mean_and_std(
+        demand_col, staged.schema[demand_col].dataType, F.col("_pos") <= F.lit(window), Window.partitionBy("sku_id")
+    )
+    staged = staged.withColumns({"_avg": avg, "_std": std})
+    levels = policy_levels(
+        F.col("_avg"), F.col("_std"), F.col("lead_time_days"), F.col("tracking_type"), z, review_days, buffer_days
+    )
     staged = staged.withColumns({k: levels[k] for k in ("safety_stock", "reorder_point", "order_up_to_level", "overstock_days")})
-    staged = staged.drop("_n", "_s1", "_s2", "_pos")
+    staged = staged.drop("_avg", "_std", "_pos")
     replayed = policy_replay(staged, ["sku_id"], demand_col=demand_col)
     return value_ledger(replayed, demand_col, demand_type)
 

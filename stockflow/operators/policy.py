@@ -11,10 +11,11 @@ days) and never revised:
   for serialised SKUs, which are stocked in whole units.
 - ``target_days = L + review``; ``overstock_days = target_days + buffer``.
 
-The deviation is ``sqrt(n * sum(d^2) - sum(d)^2) / n``. For whole-number
-demand both sums are exact integers, so the fit is the same on every engine
-and under any partitioning, and a threshold such as ``stock <= s`` never
-flips on rounding noise.
+For whole-number demand the deviation is ``sqrt(n * sum(d^2) - sum(d)^2) / n``.
+Both sums are exact integers, so the fit is the same on every engine and
+under any partitioning, and a threshold such as ``stock <= s`` never flips on
+rounding noise. For fractional demand that difference would lose digits, so
+it is the plain population deviation.
 """
 
 from __future__ import annotations
@@ -22,34 +23,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import WindowSpec
 
 from stockflow import schema as S
 
 
-def _moment_inputs(demand_col: str, dtype: T.DataType) -> tuple[Column, Column]:
-    """Demand and its square in an exact type for whole numbers."""
-    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        d = F.col(demand_col).cast("long")
-    else:
-        d = F.col(demand_col).cast("double")
-    return d, d * d
+def is_whole(dtype: T.DataType) -> bool:
+    return isinstance(dtype, T.IntegralType)
 
 
-def window_moments(in_window: Column, d: Column, d2: Column) -> tuple[Column, Column, Column]:
-    """Aggregates (count, sum, sum of squares) over the rows in the window."""
-    return (
-        F.count(F.when(in_window, F.lit(1))),
-        F.sum(F.when(in_window, d)),
-        F.sum(F.when(in_window, d2)),
-    )
+def mean_and_std(
+    demand_col: str, dtype: T.DataType, in_window: Column | None = None, over: WindowSpec | None = None
+) -> tuple[Column, Column]:
+    """Mean daily demand (floored at the minimum) and population deviation
+    of the rows that ``in_window`` selects, as aggregates or over a window."""
+    chosen = in_window if in_window is not None else F.lit(True)
 
+    def total(aggregate: Column) -> Column:
+        return aggregate if over is None else aggregate.over(over)
 
-def mean_and_std(n: Column, s1: Column, s2: Column) -> tuple[Column, Column]:
-    """Window mean (floored at the minimum daily demand) and population
-    deviation from count and exact sums."""
-    mean = s1.cast("double") / n.cast("double")
-    spread = (n * s2 - s1 * s1).cast("double")
-    std = F.sqrt(F.greatest(spread, F.lit(0.0))) / n.cast("double")
+    d = F.when(chosen, F.col(demand_col).cast("long" if is_whole(dtype) else "double"))
+    n = F.nullif(total(F.count(d)), F.lit(0))
+    mean = total(F.sum(d)).cast("double") / n
+    if is_whole(dtype):
+        spread = (n * total(F.sum(d * d)) - total(F.sum(d)) * total(F.sum(d))).cast("double")
+        std = F.sqrt(F.greatest(spread, F.lit(0.0))) / n
+    else:
+        std = total(F.stddev_pop(d))
     return F.greatest(mean, F.lit(S.MIN_AVG_DAILY)), std
 
 
@@ -110,19 +110,17 @@ def fit_policy(
     ``from_end`` fits on the last ``window`` days instead of the first.
     Values are unrounded.
     """
-    d, d2 = _moment_inputs(demand_col, series.schema[demand_col].dataType)
-    positioned = with_positions(series)
     in_window = F.col("_pos_from_end" if from_end else "_pos") <= F.lit(window)
-    n, s1, s2 = window_moments(in_window, d, d2)
-    moments = positioned.groupBy("sku_id").agg(n.alias("_n"), s1.alias("_s1"), s2.alias("_s2"))
-    avg, std = mean_and_std(F.col("_n"), F.col("_s1"), F.col("_s2"))
+    mean, deviation = mean_and_std(demand_col, series.schema[demand_col].dataType, in_window)
+    moments = with_positions(series).groupBy("sku_id").agg(mean.alias("avg_daily"), deviation.alias("std_daily"))
+    avg, std = F.col("avg_daily"), F.col("std_daily")
     fitted = moments.join(dim_sku.select("sku_id", "lead_time_days", "tracking_type"), "sku_id", "inner")
     levels = policy_levels(avg, std, F.col("lead_time_days"), F.col("tracking_type"), z, review_days, buffer_days)
     return fitted.select(
         "sku_id",
         F.col("lead_time_days").cast("int").alias("lead_time_days"),
-        avg.alias("avg_daily"),
-        std.alias("std_daily"),
+        "avg_daily",
+        "std_daily",
         levels["safety_stock"].alias("safety_stock"),
         levels["reorder_point"].alias("reorder_point"),
         levels["order_up_to_level"].alias("order_up_to_level"),
@@ -131,17 +129,10 @@ def fit_policy(
     )
 
 
-def recent_demand(series: DataFrame, window: int = S.DEFAULT_RECENT_WINDOW, demand_col: str = "demand_units") -> DataFrame:
-    """Trailing mean of daily demand over the last ``window`` series days,
-    today included; early days use the days so far. No floor is applied."""
-    w = Window.partitionBy("sku_id").orderBy("date").rowsBetween(-(window - 1), 0)
-    return series.withColumn("recent_avg", F.avg(F.col(demand_col).cast("double")).over(w))
-
-
 def demand_drift(series: DataFrame, window: int = S.DEFAULT_POLICY_WINDOW, demand_col: str = "demand_units") -> DataFrame:
     """Mean daily demand over the first and the last ``window`` series days
     of each SKU, and their ratio (NULL if the first mean is 0)."""
-    d, _ = _moment_inputs(demand_col, series.schema[demand_col].dataType)
+    d = F.col(demand_col).cast("long" if is_whole(series.schema[demand_col].dataType) else "double")
     positioned = with_positions(series)
     first_in = F.col("_pos") <= F.lit(window)
     last_in = F.col("_pos_from_end") <= F.lit(window)

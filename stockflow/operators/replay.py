@@ -11,23 +11,23 @@ Rules, for each SKU (or each policy and SKU) in date order:
 - Emit closing stock; units in transit include today's order.
 
 Today's order depends on stock, which depends on earlier orders and lost
-sales, so no window function can express this recurrence. It runs as a
-grouped pandas function, one group per SKU: a group holds one row per day,
-so its size is bounded by the calendar, not by the data volume. The state
-between days is three numbers and is never rounded.
+sales, so no window function can express this recurrence. Each group's days
+are gathered into one row, bounded by the calendar and not by the data
+volume, and an Arrow function replays all groups of a batch together: it
+loops over days, with arrays across groups. The state between days is never
+rounded.
 """
 
 from __future__ import annotations
 
-import math
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Python workers need not have this package installed: the replay
 # functions travel with the job, by value.
@@ -41,71 +41,58 @@ REPLAY_COLUMNS = (
     "order_placed_units",
     "received_units",
 )
+REPLAYED_DAYS = f"array<struct<{', '.join(f'{c}: double' for c in REPLAY_COLUMNS)}>>"
 
 
-def replay_arrays(
-    demand: np.ndarray, s: float, up_to: float, lead: int, serialised: bool
-) -> tuple[np.ndarray, ...]:
-    """Replay one SKU's daily demand (in date order) under (s, S, L).
+def replay_days(
+    demand: np.ndarray, s: np.ndarray, up_to: np.ndarray, lead: np.ndarray, serialised: np.ndarray
+) -> np.ndarray:
+    """Replay many groups' daily demand under (s, S, L), a day at a time.
 
-    Returns sold, lost, on hand, in transit, ordered and received, per day.
+    ``demand``, ``s`` and ``up_to`` have one row per day and one column per
+    group, ``lead`` and ``serialised`` one value per group. Returns the
+    replay columns along a new first axis.
     """
-    if lead is None or lead < 1:
-        raise ValueError(f"lead time must be at least 1 day, got {lead}")
-    n = len(demand)
-    sold = np.zeros(n)
-    lost = np.zeros(n)
-    on_hand_out = np.zeros(n)
-    transit = np.zeros(n)
-    ordered = np.zeros(n)
-    received = np.zeros(n)
-    stock = float(round(up_to)) if serialised else float(up_to)
-    due_day = -1
-    due_qty = 0.0
-    for i in range(n):
-        got = 0.0
-        if due_day == i:
-            got = due_qty
-            stock += got
-            due_day = -1
-            due_qty = 0.0
-        want = float(demand[i])
-        sell = stock if stock < want else want
-        stock -= sell
-        qty = 0.0
-        if due_day < 0 and stock <= s:
-            qty = up_to - stock
-            if qty < 0.0:
-                qty = 0.0
-            if serialised:
-                qty = float(math.ceil(qty))
-            if qty > 0.0:
-                due_day = i + lead
-                due_qty = qty
-            else:
-                qty = 0.0
-        sold[i] = sell
-        lost[i] = want - sell
-        on_hand_out[i] = stock
-        transit[i] = due_qty
-        ordered[i] = qty
-        received[i] = got
-    return sold, lost, on_hand_out, transit, ordered, received
-
-
-def _replay_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("date", kind="stable").reset_index(drop=True)
-    first = pdf.iloc[0]
-    out = replay_arrays(
-        pdf["_demand"].to_numpy(dtype=float),
-        float(first["_reorder_level"]),
-        float(first["_up_to_level"]),
-        int(first["_L"]),
-        bool(first["_serialised"]),
+    if (lead < 1).any():
+        raise ValueError(f"lead time must be at least 1 day, got {lead.min()}")
+    out = np.zeros((len(REPLAY_COLUMNS), *demand.shape))
+    stock = np.where(serialised, np.rint(up_to[0]), up_to[0])
+    on_order = np.zeros(len(lead))
+    due = np.full(len(lead), -1)
+    for day, wanted in enumerate(demand):
+        received = np.where(due == day, on_order, 0.0)
+        on_order = on_order - received
+        stock = stock + received
+        sold = np.minimum(stock, wanted)
+        stock = stock - sold
+        gap = np.maximum(up_to[day] - stock, 0.0)
+        gap = np.where(serialised, np.ceil(gap), gap)
+        ordered = np.where((on_order == 0.0) & (stock <= s[day]), gap, 0.0)
+        due = np.where(ordered > 0.0, day + lead, due)
+        on_order = on_order + ordered
+        out[:, day] = sold, wanted - sold, stock, on_order, ordered, received
+    return out
+
+
+def _replay_batch(demand: pa.Array, s: pa.Array, up_to: pa.Array, lead: pa.Array, serialised: pa.Array) -> pa.Array:
+    """Replay one group per row; shorter groups are padded with idle days."""
+    n_days = pc.list_value_length(demand).to_numpy(zero_copy_only=False)
+    real = np.arange(n_days.max(initial=1)) < n_days[:, None]
+
+    def by_day(lists: pa.Array) -> np.ndarray:
+        padded = np.zeros(real.shape)
+        padded[real] = lists.flatten().to_numpy(zero_copy_only=False)
+        return np.ascontiguousarray(padded.T)
+
+    out = replay_days(
+        by_day(demand),
+        by_day(s),
+        by_day(up_to),
+        lead.to_numpy(zero_copy_only=False),
+        serialised.to_numpy(zero_copy_only=False).astype(bool),
     )
-    for name, values in zip(REPLAY_COLUMNS, out):
-        pdf[name] = values
-    return pdf
+    days = pa.StructArray.from_arrays([pa.array(values.T[real]) for values in out], names=list(REPLAY_COLUMNS))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_days)), pa.int32()), days)
 
 
 def policy_replay(
@@ -120,23 +107,69 @@ def policy_replay(
     """Backtest per group of ``group_keys`` (which include ``sku_id``).
 
     ``series`` has one row per group and day with the demand and the
-    group's policy columns; other columns pass through unchanged. Adds the
+    policy in force that day; other columns pass through unchanged. Levels
+    may change from day to day: stock and an open order carry over. Adds the
     six replay columns, unrounded. A NULL lead time or one below 1 fails
     the job.
     """
     L = F.col(lead_time)
     checked_lead = F.when(L.isNull() | (L < 1), F.raise_error(F.concat(F.lit("lead time below 1 day for SKU "), F.col("sku_id")))).otherwise(L)
-    prepared = series.withColumns(
-        {
-            "_demand": F.col(demand_col).cast("double"),
-            "_reorder_level": F.col(reorder_point).cast("double"),
-            "_up_to_level": F.col(order_up_to_level).cast("double"),
-            "_L": checked_lead.cast("int"),
-            "_serialised": F.coalesce(F.col(tracking_type) == F.lit("serialised"), F.lit(False)),
-        }
+    passed = [c for c in series.columns if c not in group_keys and c != "date"]
+    day = F.struct(
+        "date",
+        *passed,
+        F.col(demand_col).cast("double").alias("_demand"),
+        F.col(reorder_point).cast("double").alias("_s"),
+        F.col(order_up_to_level).cast("double").alias("_up_to"),
     )
-    out_schema = T.StructType(
-        prepared.schema.fields + [T.StructField(c, T.DoubleType()) for c in REPLAY_COLUMNS]
+    groups = series.groupBy(*group_keys).agg(
+        F.array_sort(F.collect_list(day)).alias("_day"),
+        F.max(checked_lead.cast("int")).alias("_lead"),
+        F.max(F.coalesce(F.col(tracking_type) == F.lit("serialised"), F.lit(False))).alias("_serialised"),
     )
-    replayed = prepared.groupBy(*group_keys).applyInPandas(_replay_group, out_schema)
-    return replayed.drop("_demand", "_reorder_level", "_up_to_level", "_L", "_serialised")
+    replay = F.arrow_udf(_replay_batch, REPLAYED_DAYS)
+    replayed = groups.withColumn("_replayed", replay("_day._demand", "_day._s", "_day._up_to", "_lead", "_serialised"))
+    days = replayed.select(*group_keys, F.explode(F.arrays_zip("_day", "_replayed")).alias("_both"))
+    return days.select(
+        *[F.col(c) if c in group_keys else F.col(f"_both._day.{c}").alias(c) for c in series.columns],
+        *[F.col(f"_both._replayed.{c}").alias(c) for c in REPLAY_COLUMNS],
+    )
+
+
+TRIED_TOGETHER = 256
+
+
+def _least_level(demand: np.ndarray, above: int, lead: int, serialised: bool, share: float) -> int:
+    """The smallest whole s that sells ``share`` of the demand, S being
+    ``s + above``. A larger s may sell less, so none is skipped; the search
+    ends at the total demand at the latest, where stock never runs out."""
+    first = 0
+    while True:
+        s = np.arange(first, first + TRIED_TOGETHER, dtype=float)
+        levels = np.broadcast_to(s, (len(demand), len(s)))
+        wanted = np.broadcast_to(demand[:, None], levels.shape)
+        out = replay_days(wanted, levels, levels + above, np.full(len(s), lead), np.full(len(s), serialised))
+        enough = out[0].sum(axis=0) >= share * demand.sum()
+        if enough.any():
+            return first + int(enough.argmax())
+        first += TRIED_TOGETHER
+
+
+def least_reorder_point(series: DataFrame, levels: DataFrame, share: float) -> DataFrame:
+    """The smallest whole reorder point with which each SKU sells at least
+    ``share`` of its whole-number demand; 0 for a SKU without demand.
+
+    ``levels`` has, per SKU, ``lead_time_days``, ``tracking_type`` and
+    ``above``: by how many whole units S exceeds s.
+    """
+
+    def search(demand: pa.Array, above: pa.Array, lead: pa.Array, serialised: pa.Array) -> pa.Array:
+        rows = zip(demand, above.to_pylist(), lead.to_pylist(), serialised.to_pylist())
+        return pa.array([_least_level(d.values.to_numpy(), a, n, w, share) for d, a, n, w in rows], pa.int64())
+
+    day = F.struct("date", F.col("demand_units").cast("double").alias("units"))
+    days = series.groupBy("sku_id").agg(F.array_sort(F.collect_list(day)).alias("_day"))
+    found = F.arrow_udf(search, "bigint")(
+        "_day.units", F.col("above").cast("int"), F.col("lead_time_days").cast("int"), F.col("tracking_type").eqNullSafe("serialised")
+    )
+    return days.join(levels, "sku_id").select("sku_id", found.alias("reorder_point"))

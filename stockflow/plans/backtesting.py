@@ -9,24 +9,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow import schema as S
 from stockflow.functions.numeric import pct_of_decimal_sums
-from stockflow.operators import reports
-from stockflow.operators.ledger import ledger_from_series, replay_policies, with_recent_avg
+from stockflow.operators import cleaning, reports
+from stockflow.operators.croston import croston_levels
+from stockflow.operators.ledger import ledger_from_series, replay_policies, value_ledger, with_recent_avg
 from stockflow.operators.policy import (
-    _moment_inputs,
     fit_policy,
     mean_and_std,
     policy_levels,
     reorder_point_refit as _refit,
-    window_moments,
 )
+from stockflow.operators.replay import least_reorder_point
 from stockflow.operators.replay import policy_replay as _replay
 from stockflow.operators.series import demand_calendar as _calendar
-from stockflow.operators.series import spread_by_sku
+from stockflow.operators.series import demand_series, spread_by_sku
 from stockflow.plans import inputs
 from stockflow.session import output_root
 from stockflow.sources import raw
@@ -229,16 +229,16 @@ def policy_parameter_sweep(
     """
     dim = inputs.dim_sku(spark, data_dir)
     staged = with_recent_avg(inputs.series(spark, data_dir, dim))
-    d, d2 = _moment_inputs("demand_units", staged.schema["demand_units"].dataType)
-    n, s1, s2 = window_moments(F.col("_pos") <= F.lit(S.DEFAULT_POLICY_WINDOW), d, d2)
-    moments = staged.groupBy("sku_id").agg(n.alias("_n"), s1.alias("_s1"), s2.alias("_s2"))
+    avg, std = mean_and_std("demand_units", staged.schema["demand_units"].dataType, F.col("_pos") <= F.lit(S.DEFAULT_POLICY_WINDOW))
+    moments = staged.groupBy("sku_id").agg(avg.alias("avg_daily"), std.alias("std_daily"))
     series = staged.drop("_pos")
     grid = F.array(*[F.struct(F.lit(float(z)).alias("z"), F.lit(int(r)).alias("review_days")) for z in z_values for r in review_days])
     per_pair = moments.join(dim.select("sku_id", "lead_time_days", "tracking_type"), "sku_id", "inner").select(
         "*", F.explode(grid).alias("_p")
     ).select("*", F.col("_p.z").alias("z"), F.col("_p.review_days").alias("review_days"))
-    avg, std = mean_and_std(F.col("_n"), F.col("_s1"), F.col("_s2"))
-    levels = policy_levels(avg, std, F.col("lead_time_days"), F.col("tracking_type"), F.col("z"), F.col("review_days"))
+    levels = policy_levels(
+        F.col("avg_daily"), F.col("std_daily"), F.col("lead_time_days"), F.col("tracking_type"), F.col("z"), F.col("review_days")
+    )
     policies = per_pair.select(
         "z",
         "review_days",
@@ -266,3 +266,120 @@ def reorder_point_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = reports.latest_state(inputs.ledger(spark, data_dir, dim))
     return _refit(inputs.series(spark, data_dir, dim), dim, latest)
 
+
+PAIR_MEASURES = ("service_level_pct", "lost_sales_value", "overstock_value")
+
+
+def _side_by_side(outcomes: DataFrame, keys: list[str], policies: tuple[str, str]) -> DataFrame:
+    """One row per ``keys`` and total demand, each measure once per policy."""
+    return outcomes.groupBy(*keys, "total_demand").agg(
+        *[F.max(F.when(F.col("policy") == p, F.col(m))).alias(f"{p}_{m}") for m in PAIR_MEASURES for p in policies]
+    )
+
+
+def croston_policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serialised SKUs, those of the equipment desk included, replayed under
+    the static policy and under one sized by Croston's method.
+
+    The static policy assumes steady demand; capital units sell now and then.
+    The result shows what sizing them by how often and how much they are
+    wanted would change in service, lost sales and overstock.
+    """
+    dim = cleaning.clean_dim_sku(raw.read_in_order(spark, data_dir, [S.RAW_SKU_MASTER, S.RAW_EQUIPMENT_MASTER]))
+    demand = cleaning.clean_daily_demand(raw.read_in_order(spark, data_dir, [S.RAW_DAILY_DEMAND, S.RAW_EQUIPMENT_DEMAND]), dim)
+    serialised = dim.where(F.col("tracking_type") == S.SERIALISED)
+    series = demand_series(demand.join(serialised.select("sku_id"), "sku_id", "left_semi"))
+    static = fit_policy(series, serialised)
+    croston = croston_levels(series, serialised)
+    cover = F.col("lead_time_days") + S.DEFAULT_REVIEW_DAYS + S.DEFAULT_OVERSTOCK_BUFFER_DAYS
+    levels = ("sku_id", "reorder_point", "order_up_to_level")
+    policies = (
+        static.select(F.lit("static").alias("policy"), *levels)
+        .unionByName(croston.select(F.lit("croston").alias("policy"), *levels))
+        .join(serialised.select("sku_id", cover.cast("int").alias("overstock_days")), "sku_id")
+        .withColumn("safety_stock", F.lit(None).cast("double"))
+    )
+    ledger = replay_policies(with_recent_avg(series).drop("_pos"), policies, serialised, ["policy"])
+    compared = _side_by_side(_pair_outcomes(ledger, ["policy", "sku_id"]), ["sku_id"], ("static", "croston"))
+    return (
+        compared.join(static.select("sku_id", F.col("reorder_point").alias("static_reorder_point")), "sku_id")
+        .join(croston.select("sku_id", "croston_rate", F.col("reorder_point").alias("croston_reorder_point")), "sku_id")
+        .select(
+            "sku_id",
+            "total_demand",
+            "croston_rate",
+            "static_reorder_point",
+            "croston_reorder_point",
+            *[f"{p}_{m}" for m in PAIR_MEASURES for p in ("static", "croston")],
+        )
+    )
+
+
+def revised_policy_backtest(spark: SparkSession, data_dir: str, every: int = 30) -> DataFrame:
+    """What fitting the policy anew every ``every`` days, on the 120 days
+    before, would have changed against the policy that is never revised.
+
+    Both start with the same levels; revisions begin once the first fitting
+    window has passed. Stock and open orders carry over.
+    """
+    window = S.DEFAULT_POLICY_WINDOW
+    dim = inputs.dim_sku(spark, data_dir)
+    lookup = dim.select("sku_id", "lead_time_days", "tracking_type", "unit_cost", "unit_price")
+    days = with_recent_avg(inputs.series(spark, data_dir, dim).join(lookup, "sku_id"))
+    sku = Window.partitionBy("sku_id")
+    so_far = sku.orderBy("date")
+    demand_type = days.schema["demand_units"].dataType
+    first = mean_and_std("demand_units", demand_type, F.col("_pos") <= window, sku)
+    before = mean_and_std("demand_units", demand_type, over=so_far.rowsBetween(-window, -1))
+    revised = (F.col("_pos") > window) & ((F.col("_pos") - window - 1) % every == 0)
+    fitted = days.select(
+        "*",
+        F.struct(first[0].alias("avg"), first[1].alias("std")).alias("_static"),
+        F.when(revised, F.struct(before[0].alias("avg"), before[1].alias("std"))).alias("_fit"),
+    ).select(
+        "*",
+        F.coalesce(F.last("_fit", ignorenulls=True).over(so_far), F.col("_static")).alias("_revised"),
+        F.count("_fit").over(sku).cast("int").alias("n_revisions"),
+    )
+    policies = F.array(*[F.struct(F.lit(p).alias("policy"), F.col(f"_{p}").alias("fit")) for p in ("static", "revised")])
+    both = fitted.withColumn("_p", F.explode(policies)).withColumn("policy", F.col("_p.policy"))
+    levels = policy_levels(F.col("_p.fit.avg"), F.col("_p.fit.std"), F.col("lead_time_days"), F.col("tracking_type"))
+    staged = both.withColumns({k: levels[k] for k in ("safety_stock", "reorder_point", "order_up_to_level", "overstock_days")})
+    replayed = _replay(staged.drop("_static", "_fit", "_revised", "_p", "_pos"), ["policy", "sku_id"])
+    outcomes = _pair_outcomes(value_ledger(replayed, keep=["policy", "n_revisions"]), ["policy", "sku_id", "n_revisions"])
+    compared = _side_by_side(outcomes, ["sku_id", "n_revisions"], ("static", "revised"))
+    return compared.select("sku_id", "total_demand", "n_revisions", *[f"{p}_{m}" for m in PAIR_MEASURES for p in ("static", "revised")])
+
+
+def reorder_point_fix(spark: SparkSession, data_dir: str, share: float = 0.95) -> DataFrame:
+    """The lowest reorder point that would have met ``share`` of each SKU's
+    demand, next to the fitted one, with the service and the average stock
+    value of both."""
+    dim = inputs.dim_sku(spark, data_dir)
+    series = inputs.series(spark, data_dir, dim)
+    static = fit_policy(series, dim)
+    # Rounded first: a mean such as 1/7 a day must not ask for a unit more.
+    above = F.ceil(F.round(F.col("avg_daily") * S.DEFAULT_REVIEW_DAYS, 9))
+    levels = static.select("sku_id", "lead_time_days", above.alias("above")).join(dim.select("sku_id", "tracking_type"), "sku_id")
+    needed = least_reorder_point(series, levels, share).join(levels.select("sku_id", "above"), "sku_id")
+    policies = static.select(F.lit("static").alias("policy"), "sku_id", "reorder_point", "order_up_to_level").unionByName(
+        needed.select(
+            F.lit("needed").alias("policy"),
+            "sku_id",
+            F.col("reorder_point").cast("double"),
+            (F.col("reorder_point") + F.col("above")).cast("double").alias("order_up_to_level"),
+        )
+    )
+    lookup = dim.select("sku_id", "lead_time_days", "tracking_type", "unit_cost")
+    replayed = _replay(series.join(policies.hint("shuffle_hash"), "sku_id").join(lookup, "sku_id"), ["policy", "sku_id"])
+    sold_pct = F.round(100 * F.round(F.sum("units_sold"), 6) / F.nullif(F.sum("demand_units"), F.lit(0)), 1)
+    outcomes = replayed.groupBy("policy", "sku_id").agg(
+        F.first("reorder_point").alias("reorder_point"),
+        sold_pct.alias("service_level_pct"),
+        (F.avg("on_hand_units") * F.first("unit_cost")).alias("avg_stock_value"),
+    )
+    measures = ("reorder_point", "service_level_pct", "avg_stock_value")
+    compared = outcomes.groupBy("sku_id").agg(
+        *[F.max(F.when(F.col("policy") == p, F.col(m))).alias(f"{p}_{m}") for m in measures for p in ("static", "needed")]
+    )
+    return compared.withColumn("needed_reorder_point", F.col("needed_reorder_point").cast("long"))

@@ -201,6 +201,13 @@ ORDER BY lost_sales_value DESC, d.category
 """
 
 
+def query_tables(spark: SparkSession, star: dict[str, DataFrame], sql: str) -> DataFrame:
+    """Answer a SQL text in which the tables of ``star`` go by their names."""
+    for name, df in star.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
 def adhoc_sql(spark: SparkSession, data_dir: str, sql: str = DEFAULT_ADHOC_SQL) -> DataFrame:
     """Answer a SQL query over the cleaned star, whose tables are visible
     as the temporary views ``dim_sku``, ``fact_daily_demand`` and
@@ -211,9 +218,33 @@ def adhoc_sql(spark: SparkSession, data_dir: str, sql: str = DEFAULT_ADHOC_SQL)
         S.FACT_DAILY_DEMAND: inputs.daily_demand(spark, data_dir, dim),
         S.FACT_INVENTORY: inputs.ledger(spark, data_dir, dim),
     }
-    for name, df in star.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    return query_tables(spark, star, sql)
+
+
+DEMAND_AND_SALES_SQL = """
+SELECT sku.category,
+       CAST(date_trunc('month', demand.date) AS date) AS month,
+       SUM(demand.demand_units) AS demand_units,
+       CAST(SUM(stock.units_sold) AS decimal(22, 2)) AS units_sold
+FROM fact_daily_demand AS demand
+JOIN dim_sku AS sku ON sku.sku_id = demand.sku_id
+LEFT JOIN fact_inventory AS stock ON stock.sku_id = demand.sku_id AND stock.date = demand.date
+GROUP BY ALL
+"""
+
+
+def published_star_sql(
+    spark: SparkSession, data_dir: str, sql: str = DEMAND_AND_SALES_SQL, star_root: str | None = None
+) -> DataFrame:
+    """Publish the star, then answer a SQL text from the published tables.
+
+    For further questions to the same star, pass :func:`read_star` to
+    :func:`query_tables`: nothing is cleaned again. By default, true demand
+    is compared with what was sold, per category and month.
+    """
+    root = star_root or f"{output_root(spark)}/star"
+    star_load(spark, data_dir, root)
+    return query_tables(spark, read_star(spark, root), sql)
 
 
 def load_sanity_report(spark: SparkSession, data_dir: str, star_root: str | None = None) -> DataFrame:

@@ -22,6 +22,8 @@ STAR_TABLES = (DIM_SKU, FACT_DAILY_DEMAND, FACT_INVENTORY)
 # Raw table name for each star table.
 RAW_SKU_MASTER = "sku_master"
 RAW_DAILY_DEMAND = "daily_demand"
+RAW_EQUIPMENT_MASTER = "equipment_master"
+RAW_EQUIPMENT_DEMAND = "equipment_demand"
 RAW_STOCK_LEDGER = "stock_ledger"
 RAW_DEMAND_LINES = "demand_lines"
 RAW_REORDER_POLICIES = "reorder_policies"
@@ -177,6 +179,8 @@ RAW_REORDER_POLICIES_SCHEMA = T.StructType(
 RAW_SCHEMAS = {
     RAW_SKU_MASTER: RAW_SKU_MASTER_SCHEMA,
     RAW_DAILY_DEMAND: RAW_DAILY_DEMAND_SCHEMA,
+    RAW_EQUIPMENT_MASTER: RAW_SKU_MASTER_SCHEMA,
+    RAW_EQUIPMENT_DEMAND: RAW_DAILY_DEMAND_SCHEMA,
     RAW_STOCK_LEDGER: RAW_STOCK_LEDGER_SCHEMA,
     RAW_DEMAND_LINES: RAW_DEMAND_LINES_SCHEMA,
     RAW_REORDER_POLICIES: RAW_REORDER_POLICIES_SCHEMA,

@@ -7,7 +7,10 @@ can be checked first with :func:`stockflow.operators.validation.raw_column_check
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow import schema as S
 
@@ -34,6 +37,16 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(declared).parquet(table_path(data_dir, table))
 
 
+def read_in_order(spark: SparkSession, data_dir: str, tables: list[str]) -> DataFrame:
+    """Raw tables of one schema as a single one, the rows of earlier tables
+    coming first: the source position becomes (table number, position)."""
+    numbered = [
+        read_raw(spark, data_dir, table).withColumn(S.SOURCE_POSITION, F.struct(F.lit(i).alias("table"), S.SOURCE_POSITION))
+        for i, table in enumerate(tables)
+    ]
+    return reduce(DataFrame.unionByName, numbered)
+
+
 def read_sku_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, S.RAW_SKU_MASTER)
 

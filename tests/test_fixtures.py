@@ -7,15 +7,16 @@ import math
 from decimal import Decimal
 
 import pytest
+from one_sku import replay_one
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stockflow import schema as S
 from stockflow.functions import numeric
 from stockflow.operators import cleaning, reports, summaries, validation
-from stockflow.operators.ledger import ledger_from_series, value_ledger
-from stockflow.operators.policy import fit_policy, recent_demand
-from stockflow.operators.replay import policy_replay, replay_arrays
+from stockflow.operators.ledger import ledger_from_series, value_ledger, with_recent_avg
+from stockflow.operators.policy import fit_policy
+from stockflow.operators.replay import policy_replay
 
 D = dt.date
 
@@ -141,7 +142,7 @@ def test_policy_fit(spark, values, tracking, lead, mu, sigma, ss, s, up_to, targ
 
 def test_recent_mean(spark):
     values = [28] + [0] * 40
-    rows = sorted(recent_demand(_series(spark, "A", values)).collect(), key=lambda r: r.date)
+    rows = sorted(with_recent_avg(_series(spark, "A", values)).collect(), key=lambda r: r.date)
     assert [rows[i].recent_avg for i in (0, 1, 27, 28)] == [28.0, 14.0, 1.0, 0.0]
 
 
@@ -163,7 +164,7 @@ SERIAL_CASE = [(1, 0, 1, 0, 1, 0, 0), (1, 0, 1, 0, 0, 3, 3), (1, 0, 0, 1, 0, 0,
 @pytest.mark.parametrize("case, s, up_to, lead, serial", [(NON_SERIAL_CASE, 4.5, 10.5, 2, False), (SERIAL_CASE, 0.6, 2.5, 2, True)])
 def test_replay_cases(case, s, up_to, lead, serial):
     demand = [row[0] for row in case]
-    sold, lost, on_hand, transit, ordered, received = replay_arrays(demand, s, up_to, lead, serial)
+    sold, lost, on_hand, transit, ordered, received = replay_one(demand, s, up_to, lead, serial)
     for i, (_, rec, sd, so, oh, od, tr) in enumerate(case):
         got = (received[i], sold[i], lost[i], on_hand[i], ordered[i], transit[i])
         assert all(math.isclose(a, b, abs_tol=1e-12) for a, b in zip(got, (rec, sd, so, oh, od, tr))), (i, got)
@@ -184,7 +185,7 @@ def test_replay_on_spark_matches_case(spark):
 
 def test_replay_rejects_short_lead_time(spark):
     with pytest.raises(ValueError):
-        replay_arrays([1.0, 2.0], 1.0, 3.0, 0, False)
+        replay_one([1.0, 2.0], 1.0, 3.0, 0, False)
     series = _series(spark, "A", [1, 2]).select(
         "*", F.lit(1.0).alias("reorder_point"), F.lit(3.0).alias("order_up_to_level"), F.lit(0).alias("lead_time_days"), F.lit("x").alias("tracking_type")
     )

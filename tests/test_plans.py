@@ -38,9 +38,8 @@ def unpartitioned_windows(plan: str) -> list[str]:
 @pytest.mark.parametrize("module, name", PLAIN_JOBS + REPLAY)
 def test_plan_shape(spark, data_dir, module, name):
     plan = plan_text(getattr(module, name)(spark, data_dir))
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    python_stages = plan.count("FlatMapGroupsInPandas")
-    assert python_stages == (1 if name in REPLAY_JOBS else 0)
+    assert "BatchEvalPython" not in plan and "InPandas" not in plan
+    assert plan.count("ArrowEvalPython") == (1 if name in REPLAY_JOBS else 0)
     for line in unpartitioned_windows(plan):
         # Only the table of per-partition totals (one row per partition) is
         # windowed as a whole.
@@ -56,7 +55,7 @@ def test_report_scans_only_needed_columns(spark, data_dir):
 
 def test_replay_input_is_not_reshuffled(spark, data_dir):
     plan = plan_text(backtesting.build_backtest_ledger(spark, data_dir))
-    below = plan[plan.index("FlatMapGroupsInPandas"):]
+    below = plan[plan.index("ArrowEvalPython"):]
     first_exchange = below[below.index("Exchange"):].splitlines()[0]
     assert "REPARTITION_BY_NUM" in first_exchange
 

@@ -6,8 +6,7 @@ import math
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-
-from stockflow.operators.replay import replay_arrays
+from one_sku import replay_one
 
 demand_lists = st.lists(st.one_of(st.integers(0, 40).map(float), st.floats(0, 40, allow_nan=False)), min_size=1, max_size=80)
 
@@ -22,7 +21,7 @@ demand_lists = st.lists(st.one_of(st.integers(0, 40).map(float), st.floats(0, 40
 )
 def test_replay_invariants(demand, s, extra, lead, serialised):
     up_to = s + extra
-    sold, lost, on_hand, transit, ordered, received = replay_arrays(demand, s, up_to, lead, serialised)
+    sold, lost, on_hand, transit, ordered, received = replay_one(demand, s, up_to, lead, serialised)
     stock = float(round(up_to)) if serialised else up_to
     open_orders = 0.0
     for i, want in enumerate(demand):
@@ -42,6 +41,6 @@ def test_replay_invariants(demand, s, extra, lead, serialised):
 @settings(max_examples=100, deadline=None)
 @given(demand=st.lists(st.integers(0, 5), min_size=1, max_size=60), s=st.integers(0, 4), extra=st.integers(0, 6), lead=st.integers(1, 5))
 def test_serialised_whole_units(demand, s, extra, lead):
-    sold, lost, on_hand, transit, ordered, received = replay_arrays([float(d) for d in demand], float(s), float(s + extra), lead, True)
+    sold, lost, on_hand, transit, ordered, received = replay_one([float(d) for d in demand], float(s), float(s + extra), lead, True)
     for series in (sold, on_hand, ordered, received):
         assert all(float(v).is_integer() for v in series)
