@@ -56,6 +56,29 @@ def test_ledger_stream_with_restart_equals_batch(spark, data_dir, tmp_path):
     assert _rows(streamed) == _rows(expected)
 
 
+def test_ledger_stream_waits_for_a_missing_demand(spark, tmp_path):
+    skus = spark.createDataFrame(
+        [(k, k, "c", S.NON_SERIALISED, "s", 1.0, 2.0, 3, None, None, None, None, i) for i, k in enumerate("AB")], S.RAW_SKU_MASTER_SCHEMA
+    )
+    # The copy without a demand arrives first, the valid first row of that day after it.
+    batches = [
+        [("A", "2025-01-01", 4.0, 1), ("A", "2025-01-02", None, 3), ("B", "2025-01-01", 2.0, 4)],
+        [("A", "2025-01-02", 5.0, 2)],
+    ]
+    arrived, state_dir = _stream_source(str(tmp_path)), str(tmp_path / "state")
+    seen = []
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, S.RAW_DAILY_DEMAND_SCHEMA).write.parquet(os.path.join(arrived, f"batch-{i}"))
+        query = jobs.start_ledger_stream(spark, arrived + "/*", skus, state_dir)
+        query.awaitTermination()
+        assert query.exception() is None
+        seen.append(_rows(jobs.current_ledger(spark, state_dir)))
+    demand = spark.createDataFrame(sum(batches, []), S.RAW_DAILY_DEMAND_SCHEMA)
+    dim = clean_dim_sku(skus)
+    assert {row[0] for row in seen[0]} == {"B"}
+    assert seen[1] == _rows(build_ledger(dim, clean_daily_demand(demand, dim)))
+
+
 def test_sku_service_stream_equals_batch(spark, data_dir, tmp_path):
     ledger = raw.read_stock_ledger(spark, data_dir)
     skus = raw.read_sku_master(spark, data_dir)
