@@ -9,10 +9,11 @@ token stream follows from one small table of part totals.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,47 +29,32 @@ PAGE_IDS = 1 << 17
 PAGES = (
     "part long, first long, n_ids long, doc_ids array<{id}>, lengths array<long>, words binary, blocks binary, escaped binary"
 )
+#: Text that is encoded and cached at once, in bytes.
+CHUNK_BYTES = 1 << 21
 _SPACE = "\u0120"  # how byte-level vocabularies write a space
-_OPENINGS = [a + " " for a in "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f "]
-_FAR_OPENINGS = [
-    chr(a) + " "
-    for a in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-]
+_LETTERS, _SIGNS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f", r"!-&(-/:;=>?@\[-`{-~"
+# Pieces of letters, digits, signs and single line breaks. Apostrophes (contractions) and "<" (special tokens) are left out.
+_PLAIN = re.compile(f"[{_LETTERS}{_SIGNS}0-9]+(?:\n[{_LETTERS}{_SIGNS}0-9]+)*")
+_RUNS = re.compile(f"[{_LETTERS}]+|[0-9]+|[{_SIGNS}]+|\n")
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+#: Byte-level vocabularies write other bytes as the characters from 256 on.
+_AS_WRITTEN = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - _PRINTED))}
 
 
-def split_pieces(text: str) -> list[str]:
-    """Cut a text before single spaces where byte-level BPE always cuts.
+class PieceEncoder:
+    """Encodes texts, keeping the ids of pieces seen before.
 
-    The tokenizer never joins a space with the word before it, so pieces that
-    start at a space after a non-space encode as they do in the whole text.
-    The leading space is left out of all pieces but the first.
+    A text is cut before single spaces. The tokenizer never joins a space with
+    the word before it, so pieces that start at a space after a non-space
+    encode as they do in the whole text. Pieces are kept without that space.
     """
-    pieces = text.split(" ")
-    openings = _OPENINGS if text.isascii() else _OPENINGS + _FAR_OPENINGS
-    if not any(o in text for o in openings) and text[:1] != " ":
-        return pieces
-    joined = [pieces[0]]
-    for piece in pieces[1:]:
-        last = joined[-1]
-        if (last or " ")[-1].isspace():
-            joined[-1] = f"{last} {piece}"
-        else:
-            joined.append(piece)
-    return joined
-
-
-class PieceEncoder:
-    """Encodes texts, keeping the ids of pieces seen before."""
 
-    def __init__(self, path: str, end_id: int, limit: int = 700_000):
+    def __init__(self, path: str, end_id: int, limit: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.end_id, self.limit = end_id, limit
-        vocabulary = self.tokenizer.get_vocab()
-        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.spaced[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
         self._clear()
 
     def _clear(self) -> None:
@@ -76,51 +62,97 @@ class PieceEncoder:
         self.ids = np.array([self.end_id], np.uint32)
         self.starts, self.sizes = np.array([0]), np.array([1])
 
+    def _add(self, keys: list, ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.codes.update(zip(keys, range(len(self.codes), len(self.codes) + len(keys)), strict=True))
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes, self.ids = np.append(self.sizes, sizes), np.append(self.ids, ids)
+
+    def _ids_of(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of coded pieces in a row, and where each piece ends."""
+        sizes = self.sizes[codes]
+        ends = np.cumsum(sizes)
+        return self.ids[np.repeat(self.starts[codes] - ends + sizes, sizes) + np.arange(sizes.sum())], ends
+
     def _learn(self, keys: list) -> None:
-        """Encode pieces: str keys follow a space, bytes keys begin a text."""
-        words = [k for k in keys if isinstance(k, str) and k.isascii() and k.isalpha()]
-        rest = set(keys).difference(words)
-        plain = [k for k in rest if isinstance(k, str) and k and " " not in k and not k[-1].isspace()]
-        other = list(rest.difference(plain))
-        texts = [k.decode() if isinstance(k, bytes) else f" {k}" for k in other]
-        if plain:  # one text of all plain pieces: each piece begins at a token that begins with a space
-            texts.append(" " + " ".join(plain))
+        """Encode pieces: str keys follow a space, bytes keys do not.
+
+        Runs of letters, digits or signs are merged on their own, so plain
+        pieces are put together from runs, which repeat more often.
+        """
+        runs, mixed, parts, counts, other = [], [], [], [], []  # flat lists: one per key would keep the garbage collector busy
+        for key in keys:
+            text = key if isinstance(key, str) else key.decode()
+            if text.isascii() and text.isalpha():
+                runs.append(key)
+            elif _PLAIN.fullmatch(text):
+                first, *more = _RUNS.findall(text)
+                parts.append(first if isinstance(key, str) else first.encode())
+                if more:
+                    parts += map(str.encode, more)
+                    mixed.append(key)
+                    counts.append(1 + len(more))
+                else:
+                    runs.append(parts.pop())
+            else:
+                other.append(key)
+        runs = list({*runs, *parts}.difference(self.codes))
+        merge, merged, sizes = self.tokenizer.model.tokenize, [], []
+        for run in runs:
+            if isinstance(run, str):
+                tokens = merge(_SPACE + (run if run.isascii() else run.encode().decode("latin-1").translate(_AS_WRITTEN)))
+            else:
+                tokens = merge(run.decode("latin-1").translate(_AS_WRITTEN))
+            merged += [t.id for t in tokens]
+            sizes.append(len(tokens))
+        self._add(runs, np.array(merged, np.uint32), np.array(sizes, np.int64))
+        if mixed:
+            ids, ends = self._ids_of(np.fromiter(map(self.codes.__getitem__, parts), np.int64, len(parts)))
+            self._add(mixed, ids, np.diff(ends[np.cumsum(counts) - 1], prepend=0))
+        texts = [f" {k}" if isinstance(k, str) else k.decode() for k in other]
         found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found[: len(other)]), np.int64, len(other))
-        if plain:
-            begins = np.flatnonzero(self.spaced[found[-1]])
-            sizes = np.append(sizes, np.diff(np.append(begins, len(found[-1]))))
-        if words:  # a word of ASCII letters is merged whole, so the pattern that splits texts is not needed
-            merge = self.tokenizer.model.tokenize
-            merged = [[t.id for t in merge(_SPACE + w)] for w in words]
-            sizes = np.append(sizes, np.fromiter(map(len, merged), np.int64, len(merged)))
-            found.append(np.fromiter(chain.from_iterable(merged), np.uint32))
-        keys = other + plain + words
-        starts = len(self.ids) + np.cumsum(sizes) - sizes
-        self.codes.update(zip(keys, range(len(self.codes), len(self.codes) + len(keys)), strict=True))
-        self.ids = np.concatenate([self.ids, *found])
-        self.starts, self.sizes = np.append(self.starts, starts), np.append(self.sizes, sizes)
+        if found:
+            self._add(other, np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found)))
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts, each text ended by the end id, and ids per text."""
-        if len(self.codes) > self.limit:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, each text ended by the end id, and ids per text. Null counts as empty."""
+        if len(self.codes) > self.limit or len(self.ids) > 8 * self.limit:
             self._clear()
-        keys: list = []
-        bounds = [0]
-        for text in texts:
-            if text:
-                pieces: list = split_pieces(text)
-                pieces[0] = pieces[0].encode()
-                keys += pieces
-            keys.append(None)
-            bounds.append(len(keys))
-        if new := list(set(keys).difference(self.codes)):
+        split = pc.split_pattern(pc.fill_null(texts, ""), " ")
+        firsts = np.asarray(split.offsets)[:-1].astype(np.int64)
+        coded = split.flatten().dictionary_encode()
+        pieces, places = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), np.asarray(coded.indices)
+        # A space after a space or another blank belongs to the piece before it.
+        blank = np.fromiter((not p or p[-1].isspace() for p in pieces), bool, len(pieces))
+        begins = np.append(True, ~blank[places[:-1]]) if len(places) else np.zeros(0, bool)
+        begins[firsts] = True
+        begins = np.flatnonzero(begins)
+        ends = np.append(begins[1:], len(places))
+        leading = np.isin(begins, firsts)
+        special = np.flatnonzero(leading | (ends - begins > 1))
+        joined = [" ".join([pieces[p] for p in places[b:e]]) for b, e in zip(begins[special], ends[special], strict=True)]
+        joined = [k.encode() if first else k for k, first in zip(joined, leading[special], strict=True)]
+        usual = np.ones(len(begins), bool)
+        usual[special] = False
+        used = np.zeros(len(pieces), bool)
+        used[places[begins[usual]]] = True
+        single = [pieces[i] for i in np.flatnonzero(used)]
+        if new := list({*single, *joined}.difference(self.codes)):
             self._learn(new)
-        codes = np.fromiter(map(self.codes.__getitem__, keys), np.int64, len(keys))
-        sizes = self.sizes[codes]
-        ends = np.cumsum(sizes)
-        ids = self.ids[np.repeat(self.starts[codes] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
-        return ids, np.diff(np.append(0, ends)[bounds])
+        known = np.zeros(len(pieces), np.int64)
+        known[used] = np.fromiter(map(self.codes.__getitem__, single), np.int64, len(single))
+        codes = known[places[begins]]
+        codes[special] = np.fromiter(map(self.codes.__getitem__, joined), np.int64, len(joined))
+        stops = np.append(np.flatnonzero(leading)[1:], len(codes))[: len(texts)]
+        ids, ends = self._ids_of(np.insert(codes, stops, 0))
+        return ids, np.diff(ends[stops + np.arange(len(stops))], prepend=0)
+
+
+def chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch after every ``CHUNK_BYTES`` of text; longer texts stand alone."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK_BYTES)) + 1
+    for start, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
+        yield batch.slice(start, end - start)
 
 
 @lru_cache(maxsize=1)
@@ -154,9 +186,8 @@ def write_token_files(
         doc_ids, lengths, held, kind = [], [], [], None
         for batch in batches:
             kind = batch.schema.field("doc_id").type
-            for start in range(0, batch.num_rows, 64):
-                own = batch.slice(start, 64)
-                ids, sizes = encoder.encode(pc.fill_null(own.column("text"), "").to_pylist())
+            for own in chunks(batch):
+                ids, sizes = encoder.encode(own.column("text"))
                 doc_ids += own.column("doc_id").to_pylist()
                 lengths += sizes.tolist()
                 held.append(ids)
