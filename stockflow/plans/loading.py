@@ -15,7 +15,7 @@ from stockflow.plans import inputs
 from stockflow.session import output_root
 from stockflow.sources import raw
 from stockflow.sources.landed_csv import read_landed_csv
-from stockflow.sources.published import commit_run, publish, read_published, write_run
+from stockflow.sources.published import commit_run, latest_run, publish, read_published, write_run
 
 STAR_RAW_TABLES = (S.RAW_SKU_MASTER, S.RAW_DAILY_DEMAND, S.RAW_STOCK_LEDGER)
 
@@ -131,8 +131,9 @@ def star_load_csv(spark: SparkSession, csv_dir: str, star_root: str | None = Non
 
 
 def read_star(spark: SparkSession, star_root: str) -> dict[str, DataFrame]:
-    """The three tables of the current star under ``star_root``."""
-    return {name: read_published(spark, star_root, name, schema=S.STAR_SCHEMAS[name]) for name in S.STAR_TABLES}
+    """The three tables of the current star under ``star_root``, all from one load."""
+    run_id = latest_run(spark, star_root)
+    return {name: read_published(spark, star_root, name, schema=S.STAR_SCHEMAS[name], run_id=run_id) for name in S.STAR_TABLES}
 
 
 CSV_OPTIONS = {
