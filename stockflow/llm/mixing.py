@@ -2,7 +2,8 @@
 
 Token counts per combination of groups (source, language, topic) are raked
 until the share of every group meets its target; a document is then kept with
-the probability that gives its combination the raked weight.
+a probability in proportion to the raked weight of its combination, so that the
+sample has a given number of tokens.
 """
 
 from __future__ import annotations
@@ -59,11 +60,32 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
     return fitted.select(*cells.columns, "weight")
 
 
+def scale_for(rated: DataFrame, budget: float) -> float:
+    """The scale at which ``min(1, scale * weight)`` of each cell's tokens add up to ``budget``.
+
+    ``rated`` has ``tokens`` and ``weight`` per cell. Newton's steps from below
+    reach the scale exactly, as the sum is concave and made of straight pieces.
+    If the cells with a weight hold less than the budget, all of them are kept.
+    """
+    scale = 0.0
+    while True:
+        whole = F.col("weight") * scale >= 1
+        full, rest = rated.agg(
+            F.sum(F.when(whole, F.col("tokens")).otherwise(0)),
+            F.sum(F.when(whole, 0.0).otherwise(F.col("tokens") * F.col("weight"))),
+        ).first()
+        larger = (budget - full) / rest if rest else scale
+        if larger <= scale * (1 + 1e-12):
+            return scale
+        scale = larger
+
+
 def mixture(
     docs: DataFrame,
     groups: Mapping[str, Column],
     temperatures: Mapping[str, float],
     tokens: Column,
+    budget: float | None = None,
     id_column: str = "doc_id",
     seed: int = 17,
     result: str = "mixing",
@@ -74,8 +96,13 @@ def mixture(
     sets each group's targets (see :func:`tempered_targets`). Adds a struct
     ``result``, replacing a column of that name: ``tokens``, the raked
     ``weight`` of a token of the document's combination (its target share over
-    its own share), the ``probability`` to keep it, and ``kept``. The
-    combination most in demand has probability 1, so no document is repeated.
+    its own share), the ``probability`` to keep it, the ``shortfall`` and ``kept``.
+
+    ``budget`` is the share of all tokens to keep. No document is repeated, so
+    a combination with fewer tokens than its target asks for is kept whole, the
+    others fill the budget, and ``shortfall`` is the share of the tokens asked
+    for that it lacks. Without a budget the sample is the largest one in which
+    no combination falls short; one rare combination can make that very small.
 
     Whether a document is kept depends on its id and the seed alone: repeated
     rows are kept or dropped together. Null groups form a group of their own;
@@ -88,15 +115,21 @@ def mixture(
     fitted = rake(cells, {names[g]: tempered_targets(cells, names[g], temperatures[g]) for g in groups})
     all_tokens = fitted.agg(F.sum("tokens").alias("n")).first()["n"] or 1
     ratio = F.when(F.col("tokens") > 0, F.col("weight") * all_tokens / F.col("tokens")).otherwise(1.0)
-    rated = stored(fitted.select(*[F.col(n).alias(f"{n}_") for n in names.values()], ratio.alias("_mix_weight")), "mixing")
-    most = rated.agg(F.max("_mix_weight").alias("most")).first()["most"] or 1.0
+    rated = stored(fitted.select(*[F.col(n).alias(f"{n}_") for n in names.values()], "tokens", ratio.alias("weight")), "mixing")
+    if budget is None:
+        scale = 1 / (rated.agg(F.max("weight").alias("most")).first()["most"] or 1.0)
+    else:
+        scale = scale_for(rated, budget * all_tokens)
+    rated = rated.drop("tokens").withColumnRenamed("weight", "_mix_weight")
     uniform = (F.xxhash64(F.col(id_column), F.lit(seed)).bitwiseAND((1 << 52) - 1)) / float(1 << 52)
     same = [F.col(n).eqNullSafe(F.col(f"{n}_")) for n in names.values()]
-    probability = F.col("_mix_weight") / most
+    asked = F.col("_mix_weight") * scale
+    probability = F.least(asked, F.lit(1.0))
     chosen = F.struct(
         F.col("_mix_tokens").alias("tokens"),
         F.col("_mix_weight").alias("weight"),
         probability.alias("probability"),
+        (1 - 1 / F.greatest(asked, F.lit(1.0))).alias("shortfall"),
         (uniform < probability).alias("kept"),
     )
     kept = [c for c in docs.columns if c != result]

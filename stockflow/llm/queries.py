@@ -18,6 +18,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 #: Documents that score below are junk.
 QUALITY_THRESHOLD = 0.3
+#: Share of all tokens that the production mix keeps; combinations too small for their target are kept whole.
+TOKEN_BUDGET = 0.87
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -91,6 +93,7 @@ def mixed(docs: DataFrame) -> DataFrame:
         {"source": F.col("source"), "lang": F.col("lang"), "topic": topic()},
         {"source": 0.9, "lang": 0.9, "topic": 1.0},
         F.ceil(F.octet_length("text") / 4),  # about four bytes a token
+        TOKEN_BUDGET,
     )
 
 
