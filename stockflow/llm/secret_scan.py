@@ -32,13 +32,18 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
 
+_ALPHANUMERIC = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
 #: Encodings of random bytes, narrowest first.
 _ALPHABETS = {
     "hex": "0123456789abcdef",
     "hex_upper": "0123456789ABCDEF",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "base36": "0123456789abcdefghijklmnopqrstuvwxyz",
-    "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_",
+    "base36_upper": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "base62": _ALPHANUMERIC,
+    "base64": _ALPHANUMERIC + "+/",
+    "base64_url": _ALPHANUMERIC + "-_",
+    "joined": _ALPHANUMERIC + "+/-_",  # a key with a name or path before or after it
 }
 _PLACES = {name: {c: i for i, c in enumerate(letters)} for name, letters in _ALPHABETS.items()}
 _KINDS = [(str.islower, 26), (str.isupper, 26), (str.isdigit, 10), (lambda c: True, 4)]
