@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 #: Bytes of text per block; bounds the memory of a task.
 BLOCK_BYTES = 8_000_000
+#: Stands for a sum that needs more than 32 bits.
+_WIDE = 2**32 - 1
 #: Requests of blocks, and answers to them.
 COUNTS = "block long, shard int, kind int, keys binary, counts binary"
 
@@ -86,14 +88,17 @@ def merged(requested: pa.Table, widths: Sequence[int] = (8,)) -> Iterator[tuple[
 def answers(asked: DataFrame, widths: Sequence[int]) -> DataFrame:
     """Answer the requests: ``counts`` holds the sums for a request's keys in their order.
 
-    ``widths`` gives the bytes per key of each kind.
+    Sums take 32 bits; those that need more are marked there and follow each
+    other in ``keys`` with 64 bits. ``widths`` gives the bytes per key of each kind.
     """
 
     def answer(requested: pa.Table) -> pa.Table:
         shard, rows = requested.column("shard")[0].as_py(), []
         for kind, blocks, keys, distinct, sums in merged(requested, widths):
             for block, own in zip(blocks, keys, strict=True):
-                rows.append((block, shard, kind, b"", sums[np.searchsorted(distinct, own)].astype("<u4").tobytes()))
+                told = sums[np.searchsorted(distinct, own)]
+                wide = told[told >= _WIDE].astype("<i8").tobytes()
+                rows.append((block, shard, kind, wide, np.minimum(told, _WIDE).astype("<u4").tobytes()))
         return table(rows, COUNTS)
 
     return asked.groupBy("shard").applyInArrow(answer, COUNTS)
@@ -101,7 +106,11 @@ def answers(asked: DataFrame, widths: Sequence[int]) -> DataFrame:
 
 def answered(replies: pa.Table, keys: np.ndarray, kind: int) -> np.ndarray:
     """The corpus-wide sum for each of a block's keys, repeated keys included."""
-    rows = replies.sort_by("shard").to_pydict()
-    parts = [np.frombuffer(c, "<u4") for c, k in zip(rows["counts"], rows["kind"], strict=True) if k == kind]
+    rows, parts = replies.sort_by("shard").to_pydict(), [np.zeros(0, np.int64)]
+    for wide, told, own in zip(rows["keys"], rows["counts"], rows["kind"], strict=True):
+        if own == kind:
+            sums = np.frombuffer(told, "<u4").astype(np.int64)
+            sums[sums == _WIDE] = np.frombuffer(wide, "<i8")
+            parts.append(sums)
     _, places = np.unique(keys, return_inverse=True)
-    return np.concatenate([np.zeros(0, "<u4"), *parts])[places].astype(np.int64)
+    return np.concatenate(parts)[places]
