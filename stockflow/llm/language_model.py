@@ -1,11 +1,9 @@
 """Scoring documents with a backoff language model of the corpus itself.
 
-The model is a weighted automaton: its states are words, an arc is a word pair
-seen in training with its smoothed probability, and where a state has no arc
-for the next word, a failure arc leads to the single-word state at a cost. The
-automaton of a whole corpus fits on no machine, so each block of documents
-asks for the counts of just the words and pairs in it, builds the part of the
-automaton that its own texts can reach, and walks it once from left to right.
+The model mixes the probability of a word after the one before it with that of
+the word alone, at a fixed weight. The counts of a whole corpus fit on no
+machine, so each block of documents asks for the counts of just the words and
+word pairs in it and looks them up from left to right.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from pyspark.sql import functions as F
 from stockflow.llm import counts
 from stockflow.llm import text as tx
 
-#: Share of probability that every state leaves to its failure arc.
+#: Weight of the single-word probability; the word pair has the rest.
 FAILURE = 0.8
 
 _BEGIN, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
