@@ -27,10 +27,20 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones.
 
-    Rows without an id are in no group and stay.
+    A document is an id with a text: rows that repeat both are one document,
+    and texts that share an id are judged each. Rows without an id are in no
+    group and stay.
     """
-    later = ngram_join.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(stored(later, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    several = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated, keyed = stored(several.select("doc_id"), "repeated-ids"), docs.withColumn("_document", F.col("doc_id"))
+    if not repeated.isEmpty():
+        again = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+        key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+        keyed = docs.join(repeated, "doc_id", "left_anti").unionByName(again).withColumn("_document", key)
+        keyed = stored(keyed, "documents")
+    later = ngram_join.near_duplicates(keyed, id_column="_document").where("doc_id <> component_id")
+    later = stored(later.select(F.col("doc_id").alias("_document")), "near-duplicates")
+    return keyed.join(later, "_document", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
