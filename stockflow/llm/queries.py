@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm import decontamination, exact_copies, language_model, mixing, ngram_join, personal_data, quality, repeated_text, secret_scan, token_files
 from stockflow.llm.folders import new_folder
+from stockflow.llm.repeated_phrases import remove_repeated_phrases
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
@@ -154,3 +155,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of each document that repeat 100 bytes of earlier text."""
     found = repeated_text.repeated_passages(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that repeat 20 words of earlier text, and a digest of the rest."""
+    found = remove_repeated_phrases(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
