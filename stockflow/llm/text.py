@@ -7,6 +7,7 @@ polynomial hashes, so the cost per word is a subtraction and a product.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -17,6 +18,10 @@ import pyarrow.compute as pc
 
 _BASE = np.uint64(0x9E3779B97F4A7C13)  # odd, so it has an inverse modulo 2**64
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+#: Bytes hashed at once, which bounds the tables of powers and sums.
+_PIECE = 1_000_000
+#: Longer words are hashed by BLAKE2: regular patterns in them can cancel out in a polynomial modulo 2**64.
+_LONG_WORD = 256
 
 #: Byte classes: 0 separates words, equal neighbours of another class join.
 WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -68,7 +73,7 @@ class TextChunk:
         return len(self.offsets) - 1
 
 
-def chunks(column: pa.Array, limit: int = 1 << 20) -> Iterator[TextChunk]:
+def chunks(column: pa.Array, limit: int = _PIECE) -> Iterator[TextChunk]:
     """Split a text column into chunks of about ``limit`` bytes, nulls as empty.
 
     A document is never split, so a very long one is a chunk of its own.
@@ -104,6 +109,25 @@ class Words:
     counts: np.ndarray  # words of each document
 
 
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool) -> np.ndarray:
+    hashes = np.empty(len(starts), np.uint64)
+    long = ends - starts > _LONG_WORD
+    for i in np.flatnonzero(long).tolist():
+        word = data[starts[i] : ends[i]].tobytes()
+        digest = hashlib.blake2b(word.lower() if fold_case else word, digest_size=8).digest()
+        hashes[i] = int.from_bytes(digest, "little")
+    short = np.flatnonzero(~long)
+    starts, ends, first = starts[short], ends[short], 0
+    while first < len(short):
+        last = int(np.searchsorted(ends, starts[first] + _PIECE, "right"))
+        begin, own = starts[first], slice(first, last)
+        sums = prefix_hashes(data[begin : ends[last - 1]], fold_case)
+        s, e = starts[own] - begin, ends[own] - begin
+        hashes[short[own]] = mix((sums[e] - sums[s]) * powers(len(sums))[1][s])
+        first = last
+    return hashes
+
+
 def words(chunk: TextChunk, classes: np.ndarray = SPACED, fold_case: bool = True) -> Words:
     """Find and hash the words of every document of a chunk."""
     n = len(chunk.data)
@@ -117,7 +141,6 @@ def words(chunk: TextChunk, classes: np.ndarray = SPACED, fold_case: bool = True
     edges = np.flatnonzero(change)
     inside = kinds[edges[:-1]] > 0
     starts, ends = edges[:-1][inside], edges[1:][inside]
-    sums = prefix_hashes(chunk.data, fold_case)
-    hashes = mix((sums[ends] - sums[starts]) * powers(n + 1)[1][starts])
+    hashes = _word_hashes(chunk.data, starts, ends, fold_case)
     counts = np.diff(np.searchsorted(starts, chunk.offsets))
     return Words(hashes, starts, ends, counts)

@@ -47,25 +47,36 @@ class PieceEncoder:
     A text is cut before single spaces. The tokenizer never joins a space with
     the word before it, so pieces that start at a space after a non-space
     encode as they do in the whole text. Pieces are kept without that space.
+    Beyond ``limit`` pieces only the half that most texts had lately is kept.
     """
 
-    def __init__(self, path: str, end_id: int, limit: int = 1_000_000):
+    def __init__(self, path: str, end_id: int, limit: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.end_id, self.limit = end_id, limit
-        self._clear()
-
-    def _clear(self) -> None:
+        self.limit = limit
         self.codes: dict = {None: 0}  # None ends a document
-        self.ids = np.array([self.end_id], np.uint32)
-        self.starts, self.sizes = np.array([0]), np.array([1])
+        self.ids = np.array([end_id], np.uint32)
+        self.starts, self.sizes, self.uses = np.array([0]), np.array([1]), np.array([0])
+
+    def _forget(self) -> None:
+        """Drop the pieces that were used in the fewest calls since the last time."""
+        self.uses[0] = self.uses.max() + 1
+        half = min(self.limit, len(self.codes)) // 2
+        bar = np.partition(self.uses, -half)[-half]
+        kept = np.flatnonzero(self.uses > bar)
+        keys = list(self.codes)
+        self.codes = {keys[i]: code for code, i in enumerate(kept.tolist())}
+        self.ids, ends = self._ids_of(kept)
+        self.sizes = self.sizes[kept]
+        self.starts, self.uses = ends - self.sizes, np.zeros(len(kept), np.int64)
 
     def _add(self, keys: list, ids: np.ndarray, sizes: np.ndarray) -> None:
         self.codes.update(zip(keys, range(len(self.codes), len(self.codes) + len(keys)), strict=True))
         self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
         self.sizes, self.ids = np.append(self.sizes, sizes), np.append(self.ids, ids)
+        self.uses = np.append(self.uses, np.zeros(len(keys), np.int64))
 
     def _ids_of(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of coded pieces in a row, and where each piece ends."""
@@ -116,7 +127,7 @@ class PieceEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each text ended by the end id, and ids per text. Null counts as empty."""
         if len(self.codes) > self.limit or len(self.ids) > 8 * self.limit:
-            self._clear()
+            self._forget()
         split = pc.split_pattern(pc.fill_null(texts, ""), " ")
         firsts = np.asarray(split.offsets)[:-1].astype(np.int64)
         coded = split.flatten().dictionary_encode()
@@ -142,6 +153,9 @@ class PieceEncoder:
         known[used] = np.fromiter(map(self.codes.__getitem__, single), np.int64, len(single))
         codes = known[places[begins]]
         codes[special] = np.fromiter(map(self.codes.__getitem__, joined), np.int64, len(joined))
+        used = np.zeros(len(self.codes), bool)
+        used[codes] = True
+        self.uses += used
         stops = np.append(np.flatnonzero(leading)[1:], len(codes))[: len(texts)]
         ids, ends = self._ids_of(np.insert(codes, stops, 0))
         return ids, np.diff(ends[stops + np.arange(len(stops))], prepend=0)
@@ -198,6 +212,7 @@ def write_token_files(
                     doc_ids, lengths, held = [], [], []
         if doc_ids:
             yield _page(part, written, doc_ids, lengths, np.concatenate(held), kind)
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     ordered = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     kind = ordered.schema["doc_id"].dataType.simpleString()
