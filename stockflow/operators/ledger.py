@@ -77,7 +77,7 @@ def value_ledger(
     return staged.select(*cols)
 
 
-def ledger_from_series(
+def replay_fitted_policy(
     series: DataFrame,
     dim_sku: DataFrame,
     z: float = S.DEFAULT_Z,
@@ -86,10 +86,10 @@ def ledger_from_series(
     window: int = S.DEFAULT_POLICY_WINDOW,
     recent_window: int = S.DEFAULT_RECENT_WINDOW,
     demand_col: str = "demand_units",
-    demand_type: str = "int",
 ) -> DataFrame:
-    """The 19-column ledger of a dense daily series under the policy fitted
-    on its first ``window`` days. Only SKUs of ``dim_sku`` appear."""
+    """Replay a dense daily series under the policy fitted on its first
+    ``window`` days, unrounded, with the levels, the recent mean and the
+    catalogue's cost and price. Only SKUs of ``dim_sku`` appear."""
     lookup = dim_sku.select("sku_id", "lead_time_days", "tracking_type", "unit_cost", "unit_price")
     staged = with_recent_avg(series.join(lookup, "sku_id", "inner"), recent_window, demand_col)
     avg, std = mean_and_std(
@@ -100,9 +100,15 @@ def ledger_from_series(
         F.col("_avg"), F.col("_std"), F.col("lead_time_days"), F.col("tracking_type"), z, review_days, buffer_days
     )
     staged = staged.withColumns({k: levels[k] for k in ("safety_stock", "reorder_point", "order_up_to_level", "overstock_days")})
-    staged = staged.drop("_avg", "_std", "_pos")
-    replayed = policy_replay(staged, ["sku_id"], demand_col=demand_col)
-    return value_ledger(replayed, demand_col, demand_type)
+    return policy_replay(staged.drop("_avg", "_std", "_pos"), ["sku_id"], demand_col=demand_col)
+
+
+def ledger_from_series(
+    series: DataFrame, dim_sku: DataFrame, *fit, demand_col: str = "demand_units", demand_type: str = "int", **params
+) -> DataFrame:
+    """The 19-column ledger of a dense daily series under its fitted
+    policy; further parameters are those of :func:`replay_fitted_policy`."""
+    return value_ledger(replay_fitted_policy(series, dim_sku, *fit, demand_col=demand_col, **params), demand_col, demand_type)
 
 
 def build_ledger(

@@ -55,18 +55,16 @@ def demand_series(demand: DataFrame, value: str = "demand_units") -> DataFrame:
     )
 
 
-def lines_daily_totals(lines: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
-    """Order lines summed per ``sku_id`` and UTC order day.
-
-    Each ``line_id`` counts once (re-sent copies are exact copies). NULL
-    quantities add nothing but the line still counts in ``n_lines``; lines
-    with NULL ``sku_id`` are left out. The day is the day of ``ordered_at``,
-    however late the line arrived. Both aggregations combine map-side, so a
-    SKU holding a large share of all lines costs no single task more than
-    its share of one partition.
+def counted_lines(lines: DataFrame, start: str | None = None, end: str | None = None, columns: tuple[str, ...] = ()) -> DataFrame:
+    """The order lines that count towards demand: ``line_id``, ``sku_id``, the
+    UTC order day ``date``, ``quantity`` and ``columns``.
+
+    Each ``line_id`` counts once (re-sent copies are exact copies); lines with
+    NULL ``sku_id`` are left out. The day is the day of ``ordered_at``, however
+    late the line arrived.
     """
     day = utc_day(F.col("ordered_at"))
-    dated = lines.where(F.col("sku_id").isNotNull()).select("line_id", "sku_id", "ordered_at", "quantity")
+    dated = lines.where(F.col("sku_id").isNotNull())
     # The plain range, a day wider for any session time zone, reaches the scan; the day decides.
     if start is not None:
         first = F.lit(start).cast("date")
@@ -74,8 +72,17 @@ def lines_daily_totals(lines: DataFrame, start: str | None = None, end: str | No
     if end is not None:
         last = F.lit(end).cast("date")
         dated = dated.where((F.col("ordered_at") < F.date_add(last, 2).cast("timestamp")) & (day <= last))
-    one_per_line = dated.select("line_id", "sku_id", day.alias("date"), "quantity").distinct()
-    return one_per_line.groupBy("sku_id", "date").agg(
+    return dated.select("line_id", "sku_id", day.alias("date"), "quantity", *columns).distinct()
+
+
+def lines_daily_totals(lines: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+    """The :func:`counted_lines` summed per ``sku_id`` and UTC order day.
+
+    NULL quantities add nothing but the line still counts in ``n_lines``. Both
+    aggregations combine map-side, so a SKU holding a large share of all lines
+    costs no single task more than its share of one partition.
+    """
+    return counted_lines(lines, start, end).groupBy("sku_id", "date").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("quantity").alias("demand_units"),
     )

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from stockflow import schema as S
 from stockflow.functions.numeric import pct_of_decimal_sums
-from stockflow.operators import cleaning, reports
+from stockflow.operators import cleaning, reports, shortfalls
 from stockflow.operators.croston import croston_levels
-from stockflow.operators.ledger import ledger_from_series, replay_policies, value_ledger, with_recent_avg
+from stockflow.operators.ledger import ledger_from_series, replay_fitted_policy, replay_policies, value_ledger, with_recent_avg
 from stockflow.operators.policy import (
     fit_policy,
     mean_and_std,
@@ -26,7 +26,7 @@ from stockflow.operators.policy import (
 from stockflow.operators.replay import least_reorder_point
 from stockflow.operators.replay import policy_replay as _replay
 from stockflow.operators.series import demand_calendar as _calendar
-from stockflow.operators.series import demand_series, spread_by_sku
+from stockflow.operators.series import counted_lines, demand_series, spread_by_sku
 from stockflow.plans import inputs
 from stockflow.session import output_root
 from stockflow.sources import raw
@@ -99,6 +99,13 @@ def demand_calendar(
     return _calendar(raw.read_demand_lines(spark, data_dir), inputs.dim_sku(spark, data_dir), start, end)
 
 
+def _lines_series(lines: DataFrame, dim_sku: DataFrame, start: str, end: str) -> DataFrame:
+    """Daily demand from order lines, negative daily totals as 0."""
+    return spread_by_sku(_calendar(lines, dim_sku, start, end)).withColumn(
+        "demand_units", F.when(F.col("demand_units") < 0, F.lit(0.0)).otherwise(F.col("demand_units"))
+    )
+
+
 def lines_ledger(
     spark: SparkSession, data_dir: str, start: str = S.DEFAULT_SPAN_START, end: str = S.DEFAULT_SPAN_END, **params
 ) -> DataFrame:
@@ -106,13 +113,20 @@ def lines_ledger(
     catalogue SKU over the whole span, negative daily totals as 0,
     fractional totals kept."""
     dim = inputs.dim_sku(spark, data_dir)
-    calendar = _calendar(raw.read_demand_lines(spark, data_dir), dim, start, end)
-    series = spread_by_sku(calendar).withColumn(
-        "demand_units", F.when(F.col("demand_units") < 0, F.lit(0.0)).otherwise(F.col("demand_units"))
-    )
+    series = _lines_series(raw.read_demand_lines(spark, data_dir), dim, start, end)
     return ledger_from_series(series, dim, demand_type="double", **params)
 
 
+def order_shortfalls(
+    spark: SparkSession, data_dir: str, start: str = S.DEFAULT_SPAN_START, end: str = S.DEFAULT_SPAN_END
+) -> DataFrame:
+    """The customer orders that stockouts under the fitted policy would
+    have left short, with the units and margin missed."""
+    lines, dim = raw.read_demand_lines(spark, data_dir), inputs.dim_sku(spark, data_dir)
+    replayed = replay_fitted_policy(_lines_series(lines, dim, start, end), dim)
+    return shortfalls.order_shortfalls(counted_lines(lines, start, end, ("order_ref", "ordered_at")), replayed, dim)
+
+
 def lines_backtest(
     spark: SparkSession, data_dir: str, start: str = S.DEFAULT_SPAN_START, end: str = S.DEFAULT_SPAN_END
 ) -> DataFrame:

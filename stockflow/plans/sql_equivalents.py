@@ -869,6 +869,28 @@ LINES_LEDGER_SQL = _RECURSIVE_DIM + _LINES_REPLAY + "\nSELECT * FROM clean_ledge
 LINES_BACKTEST_SQL = _RECURSIVE_DIM + _LINES_REPLAY + "," + _ACTIONS.lstrip() + """
 SELECT * FROM actions ORDER BY impact_value DESC NULLS LAST, sku_id"""
 
+ORDER_SHORTFALLS_SQL = _RECURSIVE_DIM + _LINES_REPLAY + f""",
+counted AS (
+    SELECT DISTINCT ON (line_id) line_id, order_ref, sku_id, ordered_at, {_utc_date('ordered_at')} AS d_day, quantity
+    FROM demand_lines WHERE sku_id IN (SELECT sku_id FROM clean_dim_sku)
+),
+returned AS (SELECT sku_id, d_day, -sum(quantity) AS units FROM counted WHERE quantity < 0 GROUP BY ALL),
+queue AS (
+    SELECT *, sum(quantity) OVER (PARTITION BY sku_id, d_day ORDER BY ordered_at, line_id) AS running
+    FROM counted WHERE quantity > 0 AND d_day BETWEEN DATE '2024-06-01' AND DATE '2026-06-01'
+),
+served AS (
+    SELECT q.order_ref, p.unit_price - p.unit_cost AS margin,
+           least(q.quantity, q.running - p.sold - coalesce(r.units, 0.0)) AS miss
+    FROM queue q
+    JOIN replayed p ON p.sku_id = q.sku_id AND p."date" = q.d_day
+    LEFT JOIN returned r ON r.sku_id = q.sku_id AND r.d_day = q.d_day
+)
+SELECT order_ref, count(*) AS n_lines, count(*) FILTER (WHERE miss >= 0.005) AS n_short_lines,
+       sum(miss) FILTER (WHERE miss >= 0.005) AS short_units,
+       sum(miss * margin) FILTER (WHERE miss >= 0.005) AS lost_sales_value
+FROM served GROUP BY order_ref HAVING n_short_lines > 0"""
+
 ALL = {
     "clean_dim_sku": CLEAN_DIM_SKU_SQL,
     "clean_daily_demand": CLEAN_DAILY_DEMAND_SQL,
@@ -928,4 +950,5 @@ ALL = {
     "policy_parameter_sweep": POLICY_PARAMETER_SWEEP_SQL,
     "lines_ledger": LINES_LEDGER_SQL,
     "lines_backtest": LINES_BACKTEST_SQL,
+    "order_shortfalls": ORDER_SHORTFALLS_SQL,
 }
