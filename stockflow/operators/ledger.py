@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockflow import schema as S
 from stockflow.functions.numeric import round_half_even
@@ -111,6 +112,72 @@ def ledger_from_series(
     return value_ledger(replay_fitted_policy(series, dim_sku, *fit, demand_col=demand_col, **params), demand_col, demand_type)
 
 
+_OPENING = T.StructType(
+    [T.StructField("stock", T.DoubleType()), T.StructField("on_order", T.DoubleType()), T.StructField("due", T.DateType())]
+)
+#: What a SKU's ledger needs to go on with its next day.
+LEDGER_STATE = T.StructType(
+    [
+        T.StructField("sku_id", T.StringType()),
+        T.StructField("last_date", T.DateType()),
+        T.StructField("n_days", T.LongType()),
+        T.StructField("opening", _OPENING),
+        T.StructField("recent", T.ArrayType(T.DoubleType())),
+        T.StructField("safety_stock", T.DoubleType()),
+        T.StructField("reorder_point", T.DoubleType()),
+        T.StructField("order_up_to_level", T.DoubleType()),
+        T.StructField("overstock_days", T.IntegerType()),
+    ]
+)
+_LEVELS = ("safety_stock", "reorder_point", "order_up_to_level", "overstock_days")
+
+
+def ledger_state(replayed: DataFrame, before: DataFrame | None = None, recent_window: int = S.DEFAULT_RECENT_WINDOW) -> DataFrame:
+    """The state of each SKU after its last replayed day, as ``LEDGER_STATE``.
+
+    ``before`` is the state that the replay continued, if any: an order may
+    still be open from then, and older days still count in the recent mean.
+    """
+    days = F.array_sort(F.collect_list(F.struct("date", F.col("demand_units").cast("double").alias("units"))))
+    placed = F.max(F.when(F.col("order_placed_units") > 0, F.col("date")))
+    last = replayed.groupBy("sku_id").agg(
+        F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("n_days"),
+        F.max_by(F.struct(F.col("on_hand_units").alias("stock"), F.col("in_transit_units").alias("on_order")), "date").alias("_end"),
+        F.date_add(placed, F.max("lead_time_days").cast("int")).alias("_due"),
+        F.transform(days, lambda d: d["units"]).alias("recent"),
+        *[F.first(c).alias(c) for c in _LEVELS],
+    )
+    if before is not None:
+        last = last.join(before.select("sku_id", F.struct("n_days", "opening", "recent").alias("_before")), "sku_id").withColumns(
+            {
+                "n_days": F.col("n_days") + F.col("_before.n_days"),
+                "_due": F.coalesce("_due", "_before.opening.due"),
+                "recent": F.concat("_before.recent", "recent"),
+            }
+        )
+    held = F.slice("recent", F.greatest(F.size("recent") - recent_window + 2, F.lit(1)), recent_window)
+    opening = F.struct("_end.stock", "_end.on_order", F.when(F.col("_end.on_order") > 0, F.col("_due")).alias("due"))
+    return last.withColumns({"recent": held, "opening": opening}).select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_STATE])
+
+
+def continue_replay(state: DataFrame, daily_demand: DataFrame, dim_sku: DataFrame, recent_window: int = S.DEFAULT_RECENT_WINDOW) -> DataFrame:
+    """Replay only the days after each SKU's ``state``, as
+    :func:`replay_fitted_policy` would have gone on.
+
+    ``daily_demand`` has cleaned demand of later days; days without are idle.
+    The levels are those of the state, so its policy must be fully fitted.
+    """
+    back = F.size("recent") - 1 - F.col("_at")
+    held = state.select("sku_id", "last_date", "recent", F.posexplode("recent").alias("_at", "demand_units"))
+    held = held.select("sku_id", F.date_sub("last_date", back).alias("date"), F.col("demand_units").cast("int"))
+    series = demand_series(held.unionByName(daily_demand.join(state.select("sku_id"), "sku_id", "left_semi")))
+    lookup = dim_sku.select("sku_id", "lead_time_days", "tracking_type", "unit_cost", "unit_price")
+    staged = with_recent_avg(series.join(lookup, "sku_id"), recent_window).drop("_pos")
+    staged = staged.join(state.select("sku_id", "last_date", "opening", *_LEVELS), "sku_id").where("date > last_date").drop("last_date")
+    return policy_replay(staged, ["sku_id"], opening="opening")
+
+
 def build_ledger(
     dim_sku: DataFrame,
     daily_demand: DataFrame,

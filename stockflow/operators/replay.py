@@ -45,13 +45,19 @@ REPLAYED_DAYS = f"array<struct<{', '.join(f'{c}: double' for c in REPLAY_COLUMNS
 
 
 def replay_days(
-    demand: np.ndarray, s: np.ndarray, up_to: np.ndarray, lead: np.ndarray, serialised: np.ndarray
+    demand: np.ndarray,
+    s: np.ndarray,
+    up_to: np.ndarray,
+    lead: np.ndarray,
+    serialised: np.ndarray,
+    opening: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None,
 ) -> np.ndarray:
     """Replay many groups' daily demand under (s, S, L), a day at a time.
 
     ``demand``, ``s`` and ``up_to`` have one row per day and one column per
-    group, ``lead`` and ``serialised`` one value per group. Returns the
-    replay columns along a new first axis.
+    group, ``lead`` and ``serialised`` one value per group. ``opening`` has the
+    stock (NaN to open at S), the open order and the day it is due of each
+    group. Returns the replay columns along a new first axis.
     """
     if (lead < 1).any():
         raise ValueError(f"lead time must be at least 1 day, got {lead.min()}")
@@ -59,6 +65,9 @@ def replay_days(
     stock = np.where(serialised, np.rint(up_to[0]), up_to[0])
     on_order = np.zeros(len(lead))
     due = np.full(len(lead), -1)
+    if opening is not None:
+        carried = ~np.isnan(opening[0])
+        stock, on_order, due = (np.where(carried, own, new) for own, new in zip(opening, (stock, on_order, due)))
     for day, wanted in enumerate(demand):
         received = np.where(due == day, on_order, 0.0)
         on_order = on_order - received
@@ -74,7 +83,9 @@ def replay_days(
     return out
 
 
-def _replay_batch(demand: pa.Array, s: pa.Array, up_to: pa.Array, lead: pa.Array, serialised: pa.Array) -> pa.Array:
+def _replay_batch(
+    demand: pa.Array, s: pa.Array, up_to: pa.Array, lead: pa.Array, serialised: pa.Array, stock: pa.Array, on_order: pa.Array, due: pa.Array
+) -> pa.Array:
     """Replay one group per row; shorter groups are padded with idle days."""
     n_days = pc.list_value_length(demand).to_numpy(zero_copy_only=False)
     real = np.arange(n_days.max(initial=1)) < n_days[:, None]
@@ -90,6 +101,7 @@ def _replay_batch(demand: pa.Array, s: pa.Array, up_to: pa.Array, lead: pa.Array
         by_day(up_to),
         lead.to_numpy(zero_copy_only=False),
         serialised.to_numpy(zero_copy_only=False).astype(bool),
+        (stock.to_numpy(zero_copy_only=False).astype(float), *(pc.fill_null(c, -1).to_numpy(zero_copy_only=False) for c in (on_order, due))),
     )
     days = pa.StructArray.from_arrays([pa.array(values.T[real]) for values in out], names=list(REPLAY_COLUMNS))
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_days)), pa.int32()), days)
@@ -103,18 +115,22 @@ def policy_replay(
     lead_time: str = "lead_time_days",
     tracking_type: str = "tracking_type",
     demand_col: str = "demand_units",
+    opening: str | None = None,
 ) -> DataFrame:
     """Backtest per group of ``group_keys`` (which include ``sku_id``).
 
     ``series`` has one row per group and day with the demand and the
     policy in force that day; other columns pass through unchanged. Levels
-    may change from day to day: stock and an open order carry over. Adds the
-    six replay columns, unrounded. A NULL lead time or one below 1 fails
+    may change from day to day: stock and an open order carry over. ``opening``
+    names a column, equal on all days of a group, with the ``stock``,
+    ``on_order`` units and their ``due`` day at the end of an earlier replay that
+    this one continues; NULL starts anew, at S. Adds the six replay columns, unrounded. A NULL lead time or one below 1 fails
     the job.
     """
     L = F.col(lead_time)
     checked_lead = F.when(L.isNull() | (L < 1), F.raise_error(F.concat(F.lit("lead time below 1 day for SKU "), F.col("sku_id")))).otherwise(L)
-    passed = [c for c in series.columns if c not in group_keys and c != "date"]
+    passed = [c for c in series.columns if c not in group_keys and c not in ("date", opening)]
+    state = F.max(opening) if opening else F.lit(None).cast("struct<stock: double, on_order: double, due: date>")
     day = F.struct(
         "date",
         *passed,
@@ -126,12 +142,15 @@ def policy_replay(
         F.array_sort(F.collect_list(day)).alias("_day"),
         F.max(checked_lead.cast("int")).alias("_lead"),
         F.max(F.coalesce(F.col(tracking_type) == F.lit("serialised"), F.lit(False))).alias("_serialised"),
+        F.min("date").alias("_first"),
+        state.alias("_state"),
     )
+    state_args = [F.col("_state.stock"), F.col("_state.on_order"), F.date_diff("_state.due", "_first")]
     replay = F.arrow_udf(_replay_batch, REPLAYED_DAYS)
-    replayed = groups.withColumn("_replayed", replay("_day._demand", "_day._s", "_day._up_to", "_lead", "_serialised"))
+    replayed = groups.withColumn("_replayed", replay("_day._demand", "_day._s", "_day._up_to", "_lead", "_serialised", *state_args))
     days = replayed.select(*group_keys, F.explode(F.arrays_zip("_day", "_replayed")).alias("_both"))
     return days.select(
-        *[F.col(c) if c in group_keys else F.col(f"_both._day.{c}").alias(c) for c in series.columns],
+        *[F.col(c) if c in group_keys else F.col(f"_both._day.{c}").alias(c) for c in series.columns if c != opening],
         *[F.col(f"_both._replayed.{c}").alias(c) for c in REPLAY_COLUMNS],
     )
 

@@ -8,7 +8,8 @@ order), and handles each micro-batch in ``foreachBatch``:
    later batches can prune to what they need;
 2. recompute the result for the keys the batch touched, from all landed
    rows of those keys, so late rows, corrections and re-sent copies land
-   in the right place however late they come;
+   in the right place however late they come; the ledger does so only for
+   late rows, and otherwise continues from a state kept per SKU;
 3. append the recomputed rows to a result log tagged with the batch id.
 
 The stream checkpoint makes a restart resume after the last committed
@@ -29,14 +30,15 @@ from pyspark.sql.streaming import StreamingQuery
 from stockflow import schema as S
 from stockflow.functions.dates import utc_day
 from stockflow.operators.cleaning import clean_daily_demand, clean_dim_sku, clean_ledger, first_row_per_key, with_day
-from stockflow.operators.ledger import build_ledger
+from stockflow.operators.ledger import LEDGER_STATE, continue_replay, ledger_state, replay_fitted_policy, value_ledger
 from stockflow.operators.reports import sku_service_level
-from stockflow.operators.series import lines_daily_totals
+from stockflow.operators.series import demand_series, lines_daily_totals
 from stockflow.sources import raw
 from stockflow.streaming import state
 
 LANDED = "landed"
 RESULTS = "results"
+STATES = "states"
 CHECKPOINT = "checkpoint"
 
 
@@ -81,6 +83,20 @@ def _with_whole_demand(demand: DataFrame) -> DataFrame:
     return demand.join(waiting, "sku_id", "left_anti")
 
 
+def _states_before(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
+    """The ledger state of every SKU at the start of a batch, or now.
+
+    Each batch writes one row per SKU, so only the latest batch is read.
+    """
+    log = state.read_log(spark, f"{root}/{STATES}", state.with_batch_id(LEDGER_STATE))
+    if log is None:
+        return spark.createDataFrame([], LEDGER_STATE)
+    if batch_id is not None:
+        log = log.where(F.col(state.BATCH_ID) < batch_id)
+    latest = log.agg(F.max(state.BATCH_ID)).first()[0]
+    return log.where(F.col(state.BATCH_ID).eqNullSafe(latest)).drop(state.BATCH_ID).dropDuplicates(["sku_id"])
+
+
 def start_ledger_stream(
     spark: SparkSession,
     demand_source: str,
@@ -91,18 +107,42 @@ def start_ledger_stream(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep the backtest ledger of every SKU current as daily demand rows
-    arrive. The catalogue is read as a table; each batch rebuilds the whole
-    ledger of the SKUs it touched, policy fit included."""
+    arrive. The catalogue is read as a table.
+
+    After each batch a SKU's state is kept: its stock, open order, latest
+    demand and levels. Days that follow the last one continue from there and
+    only their ledger rows are written. A SKU is rebuilt from all its landed
+    rows if a row came late, its policy is not fully fitted yet, or it waits for
+    a demand (see :func:`waiting_skus`)."""
+
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         rows = batch.withColumn(state.BUCKET, state.sku_bucket()).persist()
         state.append_rows(rows, f"{root}/{LANDED}", batch_id, partition_by=[state.BUCKET])
-        touched = rows.select("sku_id", state.BUCKET).where(F.col("sku_id").isNotNull()).distinct()
-        landed = _landed_for(session, root, _with_extra(S.RAW_DAILY_DEMAND_SCHEMA, _BUCKET_FIELD), touched, ["sku_id", state.BUCKET])
         dim = clean_dim_sku(sku_master)
-        ledger = build_ledger(dim, clean_daily_demand(_with_whole_demand(landed.drop(state.BUCKET)), dim))
-        state.append_rows(ledger, f"{root}/{RESULTS}", batch_id)
-        rows.unpersist()
+        before = _states_before(session, root, batch_id)
+        arrived = with_day(rows, "daily_demand date").groupBy("sku_id", state.BUCKET).agg(
+            F.min("date").alias("first_day"), F.count_if(F.col("demand_units").isNull()).alias("missing")
+        )
+        arrived = arrived.join(dim.select("sku_id"), "sku_id", "left_semi").join(before.select("sku_id", "last_date", "n_days"), "sku_id", "left")
+        follows = (F.col("first_day") > F.col("last_date")) & (F.col("n_days") >= S.DEFAULT_POLICY_WINDOW) & (F.col("missing") == 0)
+        touched = arrived.select("sku_id", state.BUCKET, F.coalesce(follows, F.lit(False)).alias("follows")).persist()
+
+        continued = before.join(touched.where("follows"), "sku_id", "left_semi")
+        new_days = clean_daily_demand(rows.join(touched.where("follows"), "sku_id", "left_semi"), dim)
+        onward = continue_replay(continued, new_days, dim).persist()
+        rebuilt = touched.where("NOT follows").select("sku_id", state.BUCKET)
+        landed = _landed_for(session, root, _with_extra(S.RAW_DAILY_DEMAND_SCHEMA, _BUCKET_FIELD), rebuilt, ["sku_id", state.BUCKET])
+        whole = clean_daily_demand(_with_whole_demand(landed.drop(state.BUCKET)), dim)
+        anew = replay_fitted_policy(demand_series(whole), dim).persist()
+
+        state.append_rows(value_ledger(onward.unionByName(anew)), f"{root}/{RESULTS}", batch_id)
+        known = ledger_state(onward, continued).unionByName(ledger_state(anew))
+        waiting = touched.join(known, "sku_id", "left_anti").select("sku_id")
+        now = known.unionByName(waiting, allowMissingColumns=True).unionByName(before.join(touched, "sku_id", "left_anti"))
+        state.append_rows(now, f"{root}/{STATES}", batch_id)
+        for held in (anew, onward, touched, rows):
+            held.unpersist()
 
     stream = _read_stream(spark, demand_source, S.RAW_DAILY_DEMAND_SCHEMA, max_files_per_trigger)
     return _start(stream, process, root, available_now, processing_time)
@@ -195,7 +235,13 @@ def _current(spark: SparkSession, root: str, schema: T.StructType, key: list[str
 
 def current_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The ledger as the stream has it now, one row per SKU and day."""
-    return _current(spark, root, S.FACT_INVENTORY_SCHEMA, ["sku_id"], ["sku_id", "date"])
+    return _current(spark, root, S.FACT_INVENTORY_SCHEMA, ["sku_id", "date"], ["sku_id", "date"])
+
+
+def waiting_skus(spark: SparkSession, root: str) -> DataFrame:
+    """SKUs whose ledger stands still until the demand of some day arrives:
+    the first row of that day came without one."""
+    return _states_before(spark, root).where("last_date IS NULL").select("sku_id")
 
 
 def current_sku_service(spark: SparkSession, root: str) -> DataFrame:

@@ -73,12 +73,37 @@ def test_ledger_stream_waits_for_a_missing_demand(spark, tmp_path):
         query.awaitTermination()
         assert query.exception() is None
         seen.append(_rows(jobs.current_ledger(spark, state_dir)))
+        assert _rows(jobs.waiting_skus(spark, state_dir)) == [[("A",)], []][i]
     demand = spark.createDataFrame(sum(batches, []), S.RAW_DAILY_DEMAND_SCHEMA)
     dim = clean_dim_sku(skus)
     assert {row[0] for row in seen[0]} == {"B"}
     assert seen[1] == _rows(build_ledger(dim, clean_daily_demand(demand, dim)))
 
 
+def test_ledger_stream_continues_from_its_state(spark, data_dir, tmp_path):
+    demand = raw.read_daily_demand(spark, data_dir)
+    skus = raw.read_sku_master(spark, data_dir)
+    day = F.to_date(F.substring("date", 1, 10))
+    # Three feeds by calendar day; one row of the first span comes with the last feed.
+    span = F.when(day < "2025-06-01", 0).when(day < "2025-06-03", 1).otherwise(2)
+    late = demand.where(day == "2025-03-03").agg(F.min("src_line")).first()[0]
+    parts = demand.withColumn("part", F.when(F.col("src_line") == late, 2).otherwise(span))
+    arrived, state_dir = _stream_source(str(tmp_path)), str(tmp_path / "state")
+    for i in range(3):
+        parts.where(F.col("part") == i).drop("part").write.parquet(os.path.join(arrived, f"batch-{i}"))
+        query = jobs.start_ledger_stream(spark, arrived + "/*", skus, state_dir)
+        query.awaitTermination()
+        assert query.exception() is None
+    dim = clean_dim_sku(skus)
+    expected = build_ledger(dim, clean_daily_demand(demand, dim))
+    assert _rows(jobs.current_ledger(spark, state_dir)) == _rows(expected)
+    # Only SKUs with late rows, or a short history, wrote days that an earlier batch had written.
+    written = spark.read.parquet(f"{state_dir}/{jobs.RESULTS}")
+    again = written.groupBy("sku_id", "date").count().where("count > 1").select("sku_id").distinct().count()
+    last = written.where("batch_id = 1").groupBy("sku_id").count()
+    assert again < last.count() / 2 and last.where("count <= 2").count() > last.count() / 2
+
+
 def test_sku_service_stream_equals_batch(spark, data_dir, tmp_path):
     ledger = raw.read_stock_ledger(spark, data_dir)
     skus = raw.read_sku_master(spark, data_dir)
