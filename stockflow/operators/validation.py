@@ -6,7 +6,7 @@ load can refuse to publish and a data team can see what the source sent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow import schema as S
@@ -43,21 +43,21 @@ def raw_column_check(spark: SparkSession, columns_by_table: dict[str, list[str]]
     return spark.createDataFrame(column_problems(columns_by_table), _PROBLEM_SCHEMA)
 
 
-def _key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose key equals that of a row with a smaller ``src_line``.
+def _per_key(df: DataFrame, keys: list[str], not_null: list[str] = ()) -> DataFrame:
+    """Per key: its rows ``n``, those of the smallest ``src_line`` ``n_first``
+    and the NULLs of each column in ``not_null``.
 
-    Two aggregation steps, both combining map-side: rows per (key,
-    src_line), then per key. Rows with a NULL key part are not counted.
-    One row, column ``violations``.
+    Two aggregation steps, both combining map-side: rows per (key, src_line),
+    then per key.
     """
-    non_null = df
-    for k in keys:
-        non_null = non_null.where(F.col(k).isNotNull())
-    per_line = non_null.groupBy(*keys, S.SOURCE_POSITION).agg(F.count(F.lit(1)).alias("n"))
-    per_key = per_line.groupBy(*keys).agg(
-        F.sum("n").alias("n"), F.min(F.struct(F.col(S.SOURCE_POSITION), F.col("n").alias("n_first"))).alias("first")
-    )
-    return per_key.agg(F.coalesce(F.sum(F.col("n") - F.col("first.n_first")), F.lit(0)).cast("long").alias("violations"))
+    nulls = [F.count_if(F.col(c).isNull()).alias(c) for c in not_null]
+    per_line = df.groupBy(*keys, S.SOURCE_POSITION).agg(F.count(F.lit(1)).alias("n"), *nulls)
+    first = F.min(F.struct(F.col(S.SOURCE_POSITION), F.col("n")))
+    return per_line.groupBy(*keys).agg(F.sum("n").alias("n"), first["n"].alias("n_first"), *[F.sum(c).alias(c) for c in not_null])
+
+
+def _total(value: Column, where: Column | None = None) -> Column:
+    return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
 
 
 def _rule_rows(counts: DataFrame, table: str, rules: list[str]) -> DataFrame:
@@ -77,29 +77,31 @@ def constraint_audit(sku_master: DataFrame, daily_demand: DataFrame, stock_ledge
     A fact date that is not a valid day counts as NULL. Repeated rows count
     each time. Always ten rows, zero counts included.
     """
-    skus = sku_master.select("sku_id", S.SOURCE_POSITION)
-    catalogue_ids = skus.where(F.col("sku_id").isNotNull()).select("sku_id").distinct()
-
-    def fact_rules(raw: DataFrame, table: str, extra_not_null: list[str]) -> DataFrame:
-        dated = raw.select("sku_id", day_or_null(F.col("date")).alias("day"), S.SOURCE_POSITION, *extra_not_null)
-        pk = _one_rule(_key_violations(dated, ["sku_id", "day"]), table, "primary_key")
-        nulls = dated.agg(
-            F.count_if(F.col("sku_id").isNull()).alias("not_null_sku_id"),
-            F.count_if(F.col("day").isNull()).alias("not_null_date"),
-            *[F.count_if(F.col(c).isNull()).alias(f"not_null_{c}") for c in extra_not_null],
+    skus = _per_key(sku_master.select("sku_id", S.SOURCE_POSITION), ["sku_id"])
+    listed = skus.where(F.col("sku_id").isNotNull()).select("sku_id", F.lit(True).alias("listed"))
+    later = F.col("n") - F.col("n_first")
+
+    def fact_rules(raw: DataFrame, table: str, not_null: list[str]) -> DataFrame:
+        """All rules from one scan: per key, then per SKU, which meets the catalogue."""
+        dated = raw.select("sku_id", day_or_null(F.col("date")).alias("day"), S.SOURCE_POSITION, *not_null)
+        per_sku = _per_key(dated, ["sku_id", "day"], not_null).groupBy("sku_id").agg(
+            _total(later, F.col("sku_id").isNotNull() & F.col("day").isNotNull()).alias("later"),
+            _total(F.col("n"), F.col("day").isNull()).alias("undated"),
+            *[F.sum(c).alias(c) for c in not_null],
+            F.sum("n").alias("n"),
         )
-        null_rules = ["not_null_sku_id", "not_null_date", *[f"not_null_{c}" for c in extra_not_null]]
-        orphans = (
-            dated.where(F.col("sku_id").isNotNull())
-            .join(catalogue_ids, "sku_id", "left_anti")
-            .agg(F.count(F.lit(1)).alias("violations"))
+        counts = per_sku.join(listed, "sku_id", "left").agg(
+            _total(F.col("later")).alias("primary_key"),
+            _total(F.col("n"), F.col("sku_id").isNull()).alias("not_null_sku_id"),
+            _total(F.col("undated")).alias("not_null_date"),
+            *[_total(F.col(c)).alias(f"not_null_{c}") for c in not_null],
+            _total(F.col("n"), F.col("sku_id").isNotNull() & F.col("listed").isNull()).alias("foreign_key"),
         )
-        return pk.unionByName(_rule_rows(nulls, table, null_rules)).unionByName(_one_rule(orphans, table, "foreign_key"))
+        return _rule_rows(counts, table, counts.columns)
 
-    dim_pk = _one_rule(_key_violations(skus, ["sku_id"]), S.DIM_SKU, "primary_key")
+    dim_rules = _rule_rows(skus.agg(_total(later, F.col("sku_id").isNotNull()).alias("primary_key")), S.DIM_SKU, ["primary_key"])
     demand = fact_rules(daily_demand, S.FACT_DAILY_DEMAND, ["demand_units"])
-    ledger = fact_rules(stock_ledger, S.FACT_INVENTORY, [])
-    return dim_pk.unionByName(demand).unionByName(ledger)
+    return dim_rules.unionByName(demand).unionByName(fact_rules(stock_ledger, S.FACT_INVENTORY, []))
 
 
 def rejected_demand_rows(daily_demand: DataFrame, dim_sku: DataFrame) -> DataFrame:

@@ -72,3 +72,9 @@ def test_abc_reports_build_without_running_jobs(spark, data_dir, name):
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert tracker.getJobIdsForGroup(group) == []
+
+
+def test_audit_scans_each_fact_table_once(spark, data_dir):
+    plan = plan_text(loading.constraint_audit(spark, data_dir))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert [sum(table in line for line in scans) for table in ("daily_demand", "stock_ledger")] == [1, 1]
