@@ -41,6 +41,7 @@ REPLAY_COLUMNS = (
     "order_placed_units",
     "received_units",
 )
+_REPLAYED_TYPE = pa.list_(pa.struct([(c, pa.float64()) for c in REPLAY_COLUMNS]))
 REPLAYED_DAYS = f"array<struct<{', '.join(f'{c}: double' for c in REPLAY_COLUMNS)}>>"
 
 
@@ -83,7 +84,18 @@ def replay_days(
     return out
 
 
-def _replay_batch(
+#: SKU-days replayed at once: memory depends neither on the batch nor on the calendar.
+CELLS = 1_000_000
+
+
+def _replay_batch(*columns: pa.Array) -> pa.Array:
+    """Replay one group per row, as many at a time as ``CELLS`` allows."""
+    step = max(1, CELLS // max(1, pc.max(pc.list_value_length(columns[0])).as_py() or 1))
+    parts = [_replay_groups(*(c.slice(start, step) for c in columns)) for start in range(0, len(columns[0]), step)]
+    return pa.concat_arrays(parts) if parts else pa.array([], _REPLAYED_TYPE)
+
+
+def _replay_groups(
     demand: pa.Array, s: pa.Array, up_to: pa.Array, lead: pa.Array, serialised: pa.Array, stock: pa.Array, on_order: pa.Array, due: pa.Array
 ) -> pa.Array:
     """Replay one group per row; shorter groups are padded with idle days."""
@@ -146,7 +158,12 @@ def policy_replay(
         state.alias("_state"),
     )
     state_args = [F.col("_state.stock"), F.col("_state.on_order"), F.date_diff("_state.due", "_first")]
-    replay = F.arrow_udf(_replay_batch, REPLAYED_DAYS)
+    def batch(
+        demand: pa.Array, s: pa.Array, up_to: pa.Array, lead: pa.Array, serialised: pa.Array, stock: pa.Array, on_order: pa.Array, due: pa.Array
+    ) -> pa.Array:
+        return _replay_batch(demand, s, up_to, lead, serialised, stock, on_order, due)
+
+    replay = F.arrow_udf(batch, REPLAYED_DAYS)
     replayed = groups.withColumn("_replayed", replay("_day._demand", "_day._s", "_day._up_to", "_lead", "_serialised", *state_args))
     days = replayed.select(*group_keys, F.explode(F.arrays_zip("_day", "_replayed")).alias("_both"))
     return days.select(
@@ -158,11 +175,49 @@ def policy_replay(
 TRIED_TOGETHER = 256
 
 
+def least_order_up_to(demand: np.ndarray, lead: int, share: float) -> int:
+    """No smaller whole S can sell ``share`` of the whole-number demand.
+
+    Stock and open order together never exceed S, and what is ordered within
+    ``lead`` days arrives after them, so no ``lead`` days in a row sell more
+    than S. That bounds the sales of the whole series for each way to cut it
+    into such spans; S must be enough for all of them.
+    """
+    least, total = 0, demand.sum()
+    for start in range(min(lead, len(demand))):
+        spans = np.sort(np.add.reduceat(demand, np.unique(np.append(0, np.arange(start, len(demand), lead)))))
+        before = np.cumsum(spans) - spans
+        # With S between two span totals, smaller spans sell out and the others sell S each.
+        sold = before + spans * np.arange(len(spans), 0, -1)
+        i = int(np.searchsorted(sold, share * total))
+        if i < len(spans):
+            least = max(least, int(np.ceil((share * total - before[i]) / (len(spans) - i) - 1e-6)))
+    return least
+
+
+def least_level_for_losses(demand: np.ndarray, above: int, lead: int, share: float) -> int:
+    """No smaller s can sell ``share`` of the whole-number demand, S being ``s + above``.
+
+    No order brings more than S, so many are needed. After each, at most s is
+    sold for ``lead - 1`` days, so each loses what these days want beyond s.
+    Both fall as s rises.
+    """
+    total, days = demand.sum(), np.append(0, np.cumsum(demand))
+    wanted = (days[lead - 1 :] - days[: len(days) - lead + 1]).min() if len(demand) >= lead else 0
+    low, high = 0, int(wanted)
+    while low < high:
+        s = (low + high) // 2
+        orders = max(0.0, np.ceil((share * total - 1e-6) / max(s + above, 1)) - 1)
+        low, high = (s + 1, high) if orders * (wanted - s) > (1 - share) * total + 1e-6 else (low, s)
+    return low
+
+
 def _least_level(demand: np.ndarray, above: int, lead: int, serialised: bool, share: float) -> int:
     """The smallest whole s that sells ``share`` of the demand, S being
-    ``s + above``. A larger s may sell less, so none is skipped; the search
-    ends at the total demand at the latest, where stock never runs out."""
-    first = 0
+    ``s + above``. A larger s may sell less, so none above the proven lower
+    bound is skipped; the search ends at the total demand at the latest, where
+    stock never runs out."""
+    first = max(least_order_up_to(demand, lead, share) - above, least_level_for_losses(demand, above, lead, share)) if lead > 0 else 0
     while True:
         s = np.arange(first, first + TRIED_TOGETHER, dtype=float)
         levels = np.broadcast_to(s, (len(demand), len(s)))
