@@ -12,10 +12,10 @@ from stockflow.operators.lines import demand_line_quarantine as _line_quarantine
 from stockflow.operators.lines import late_line_report as _late_lines
 from stockflow.operators.summaries import table_row_counts
 from stockflow.plans import inputs
-from stockflow.session import output_root
+from stockflow.session import new_run_id, output_root
 from stockflow.sources import raw
 from stockflow.sources.landed_csv import read_landed_csv
-from stockflow.sources.published import commit_run, latest_run, publish, read_published, write_run
+from stockflow.sources.published import commit_run, latest_run, publish, put_in_place, read_published, write_run
 
 STAR_RAW_TABLES = (S.RAW_SKU_MASTER, S.RAW_DAILY_DEMAND, S.RAW_STOCK_LEDGER)
 
@@ -149,22 +149,31 @@ CSV_OPTIONS = {
 
 
 def star_csv_export(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Write the cleaned star as three headered CSV folders and return the
-    rows written per table.
-
-    Each export is a new run under ``out_root``; the commit log makes it
-    the current one, so earlier output is superseded without being
-    deleted. Fields are quoted RFC 4180 style, spaces kept, so text with
-    commas, quotes, line breaks or non-ASCII characters reads back
+    """Write the cleaned star as three headered CSV folders,
+    ``<out_root>/<table>``, and return the rows written per table.
+
+    The export is written next to ``out_root`` and read back first; only then
+    does it take the place of the earlier one, all three folders at once (see
+    :func:`put_in_place`). So ``out_root`` always holds one whole export, also
+    after a failed run. Fields are quoted RFC 4180 style, spaces kept, so text
+    with commas, quotes, line breaks or non-ASCII characters reads back
     unchanged with :func:`read_star_csv`.
     """
-    root = out_root or f"{output_root(spark)}/star_csv"
+    root = (out_root or f"{output_root(spark)}/star_csv").rstrip("/")
     star = cleaning.clean_star(
         raw.read_sku_master(spark, data_dir), raw.read_daily_demand(spark, data_dir), raw.read_stock_ledger(spark, data_dir)
     )
-    run_id = publish(star, root, fmt="csv", options=CSV_OPTIONS)
-    written = {name: read_star_csv(spark, root, name, run_id) for name in S.STAR_TABLES}
-    return table_row_counts(written)
+    return export_star_csv(spark, star, root)
+
+
+def export_star_csv(spark: SparkSession, star: dict[str, DataFrame], root: str) -> DataFrame:
+    """Write star tables as CSV and put them in place at ``root``."""
+    new = f"{root}.new/{new_run_id()}"
+    for name, df in star.items():
+        df.write.format("csv").options(**CSV_OPTIONS).save(f"{new}/{name}")
+    written = table_row_counts({name: read_star_csv(spark, new, name) for name in star}).collect()
+    put_in_place(spark, new, root)
+    return spark.createDataFrame(written, "table_name string, n_rows long")
 
 
 # The writer puts NULL as an empty field and an empty string as "". On read,
@@ -173,12 +182,11 @@ def star_csv_export(spark: SparkSession, data_dir: str, out_root: str | None = N
 _EMPTY_MARK = "\u0000"
 
 
-def read_star_csv(spark: SparkSession, root: str, table: str, run_id: str | None = None) -> DataFrame:
+def read_star_csv(spark: SparkSession, root: str, table: str) -> DataFrame:
     """One exported star table read back with its star schema; NULL reads
     back as NULL and an empty string as an empty string."""
     schema = S.STAR_SCHEMAS[table]
-    options = {**CSV_OPTIONS, "emptyValue": _EMPTY_MARK}
-    df = read_published(spark, root, table, fmt="csv", schema=schema, options=options, run_id=run_id)
+    df = spark.read.schema(schema).options(**{**CSV_OPTIONS, "emptyValue": _EMPTY_MARK}).csv(f"{root.rstrip('/')}/{table}")
     return df.select(
         *[
             F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)

@@ -94,3 +94,28 @@ def read_published(
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(run_path(root, run, table))
+
+
+def put_in_place(spark: SparkSession, new: str, path: str) -> None:
+    """Move the complete folder ``new`` to ``path``.
+
+    What was there moves to ``<path>.replaced/<name of new>`` and is not
+    deleted. If the second move fails, the first is taken back, so ``path``
+    holds the old folder or the new one whole.
+    """
+    jvm = spark.sparkContext._jvm
+    new_path, target = (jvm.org.apache.hadoop.fs.Path(p.rstrip("/")) for p in (new, path))
+    aside = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.replaced", new_path.getName())
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(target.getParent())
+    replaces = files.exists(target)
+    if replaces and not (files.mkdirs(aside.getParent()) and files.rename(target, aside)):
+        raise OSError(f"could not move {path} aside")
+    moved = False
+    try:
+        moved = files.rename(new_path, target)
+    finally:
+        if not moved and replaces:
+            files.rename(aside, target)
+    if not moved:
+        raise OSError(f"could not move {new} to {path}")

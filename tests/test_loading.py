@@ -12,7 +12,7 @@ import pytest
 from stockflow import schema as S
 from stockflow.operators import cleaning
 from stockflow.plans import loading
-from stockflow.sources.published import publish, read_published
+from stockflow.sources.published import put_in_place, read_published
 
 
 def test_star_load_publishes_and_reruns(spark, data_dir, tmp_path):
@@ -61,17 +61,33 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
     demand = spark.createDataFrame([("S0", dt.date(2026, 1, 1), 4)], S.FACT_DAILY_DEMAND_SCHEMA)
     ledger = spark.createDataFrame([], S.FACT_INVENTORY_SCHEMA)
     root = str(tmp_path / "csv")
-    publish({S.DIM_SKU: dim, S.FACT_DAILY_DEMAND: demand, S.FACT_INVENTORY: ledger}, root, fmt="csv", options=loading.CSV_OPTIONS)
+    loading.export_star_csv(spark, {S.DIM_SKU: dim, S.FACT_DAILY_DEMAND: demand, S.FACT_INVENTORY: ledger}, root)
     back = {r.sku_id: r for r in loading.read_star_csv(spark, root, S.DIM_SKU).collect()}
     assert [back[f"S{i}"].sku_name for i in range(len(names))] == names
     assert back["S0"].unit_price == Decimal("2.25")
     assert [tuple(r) for r in loading.read_star_csv(spark, root, S.FACT_DAILY_DEMAND).collect()] == [("S0", dt.date(2026, 1, 1), 4)]
 
 
-def test_star_csv_export_counts(spark, data_dir, tmp_path):
-    counts = {r.table_name: r.n_rows for r in loading.star_csv_export(spark, data_dir, str(tmp_path / "export")).collect()}
+def test_star_csv_export_replaces_the_earlier_one(spark, data_dir, small_dir, tmp_path):
+    root = tmp_path / "export"
+    loading.star_csv_export(spark, small_dir, str(root))
+    counts = {r.table_name: r.n_rows for r in loading.star_csv_export(spark, data_dir, str(root)).collect()}
     assert counts[S.DIM_SKU] == loading.clean_dim_sku(spark, data_dir).count()
     assert counts[S.FACT_INVENTORY] == loading.clean_ledger(spark, data_dir).count()
+    assert sorted(os.listdir(root)) == sorted(S.STAR_TABLES)
+    assert {t: loading.read_star_csv(spark, str(root), t).count() for t in S.STAR_TABLES} == counts
+
+
+def test_a_failed_csv_export_leaves_the_earlier_one(spark, small_dir, tmp_path):
+    root = str(tmp_path / "export")
+    loading.star_csv_export(spark, small_dir, root)
+    before = loading.read_star_csv(spark, root, S.DIM_SKU).count()
+    with pytest.raises(Exception):  # the demand extract of this folder has a first row without demand
+        loading.star_csv_export(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"), root)
+    assert loading.read_star_csv(spark, root, S.DIM_SKU).count() == before
+    with pytest.raises(Exception, match="not-there"):
+        put_in_place(spark, str(tmp_path / "not-there"), root)
+    assert loading.read_star_csv(spark, root, S.DIM_SKU).count() == before
 
 
 def test_quarantine_tables_are_published(spark, data_dir, tmp_path):
