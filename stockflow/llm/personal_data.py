@@ -10,7 +10,7 @@ Everything runs as DataFrame expressions.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ _LOCAL, _HOST = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
 #: Two or more labels: up to a dot without a label after it, or any other character.
 _DOMAIN = rf"{_HOST}++\.{_HOST}[A-Za-z0-9.-]*?(?=\.(?!{_HOST})|[^A-Za-z0-9.-]|\z)"
 
+#: Matches of one pattern added up at a time.
+PART = 200
 #: kind: (pattern, whether the pattern alone is enough). Patterns that could
 #: start anywhere in a run of characters start at its beginning, or where the
 #: match before ended, so that long runs are read once. Only single characters
@@ -75,11 +77,18 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def _evaluated(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _candidates(text: Column, kind: str) -> Column:
     """Spans of one pattern with their votes.
 
     The pieces between matches and the matches themselves add up to each
-    match's place in the text.
+    match's place in the text. They are added up in parts and the parts then put
+    in place: adding to a long array copies it, so one pass over a text with
+    many matches would take time with their square.
     """
     pattern, strict = PATTERNS[kind]
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -100,7 +109,19 @@ def _candidates(text: Column, kind: str) -> Column:
         found = F.when(match.isNotNull() & _valid(kind, match), F.array(span)).otherwise(F.array().cast(f"array<{_SPAN}>"))
         return F.struct(F.coalesce(last, first).alias("at"), F.concat(state["spans"], found).alias("spans"))
 
-    spans = F.aggregate(pieces, start, add, lambda state: state["spans"])
+    def parts(pieces: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(pieces), F.lit(1)), F.lit(PART))
+        return F.transform(firsts, lambda first: F.aggregate(F.slice(pieces, first, PART), start, add))
+
+    def placed(parts: Column) -> Column:
+        after = lambda ends, part: F.concat(ends, F.array(F.element_at(ends, -1) + part["at"]))
+        places = F.aggregate(parts, F.array(F.lit(0).cast("long")), after)
+        return F.flatten(F.zip_with(parts, F.slice(places, 1, F.size(parts)), moved))
+
+    def moved(part: Column, place: Column) -> Column:
+        return F.transform(part["spans"], lambda s: s.withField("start", s["start"] + place).withField("end", s["end"] + place))
+
+    spans = _evaluated(_evaluated(pieces, parts), placed)
     return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 

@@ -9,9 +9,11 @@ whole corpus, which keeps the share of false discoveries below a set level.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -112,10 +114,12 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _random_tokens(text: str, known: list[tuple[str, int, int]]) -> list[tuple[int, int, float]]:
-    found = []
+    found, taken = [], sorted((s, e) for _, s, e in known)
+    starts, reach = [s for s, _ in taken], list(accumulate((e for _, e in taken), max))
     for m in _TOKEN.finditer(text):
+        before = bisect_left(starts, m.end())  # known spans that start before the token ends
         encoding = encoding_of(m[0])
-        if encoding and not any(s < m.end() and m.start() < e for _, s, e in known) and randomness(m[0], encoding) >= RANDOM_P:
+        if encoding and not (before and reach[before - 1] > m.start()) and randomness(m[0], encoding) >= RANDOM_P:
             found.append((*m.span(), random_odds(m[0], encoding)))
     return found
 
