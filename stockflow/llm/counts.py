@@ -85,23 +85,24 @@ def merged(requested: pa.Table, widths: Sequence[int] = (8,)) -> Iterator[tuple[
         yield kind, [rows["block"][i] for i in own], keys, together[first], np.add.reduceat(counts.astype(np.int64), first)
 
 
-def answers(asked: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Answer the requests: ``counts`` holds the sums for a request's keys in their order.
+def replies(requested: pa.Table, widths: Sequence[int]) -> pa.Table:
+    """A shard's answers: ``counts`` holds the sums for a request's keys in their order.
 
     Sums take 32 bits; those that need more are marked there and follow each
     other in ``keys`` with 64 bits. ``widths`` gives the bytes per key of each kind.
     """
+    shard, rows = requested.column("shard")[0].as_py(), []
+    for kind, blocks, keys, distinct, sums in merged(requested, widths):
+        for block, own in zip(blocks, keys, strict=True):
+            told = sums[np.searchsorted(distinct, own)]
+            wide = told[told >= _WIDE].astype("<i8").tobytes()
+            rows.append((block, shard, kind, wide, np.minimum(told, _WIDE).astype("<u4").tobytes()))
+    return table(rows, COUNTS)
 
-    def answer(requested: pa.Table) -> pa.Table:
-        shard, rows = requested.column("shard")[0].as_py(), []
-        for kind, blocks, keys, distinct, sums in merged(requested, widths):
-            for block, own in zip(blocks, keys, strict=True):
-                told = sums[np.searchsorted(distinct, own)]
-                wide = told[told >= _WIDE].astype("<i8").tobytes()
-                rows.append((block, shard, kind, wide, np.minimum(told, _WIDE).astype("<u4").tobytes()))
-        return table(rows, COUNTS)
 
-    return asked.groupBy("shard").applyInArrow(answer, COUNTS)
+def answers(asked: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Answer the requests of all blocks, each shard as in :func:`replies`."""
+    return asked.groupBy("shard").applyInArrow(lambda requested: replies(requested, widths), COUNTS)
 
 
 def answered(replies: pa.Table, keys: np.ndarray, kind: int) -> np.ndarray:
