@@ -22,6 +22,7 @@ the walk takes all steps of a block at once.
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Callable
 
 import numpy as np
@@ -61,11 +62,12 @@ def _from_gaps(planes: bytes) -> bytes:
 
 
 def _small(numbers: bytes) -> bytes:
-    return _planes(np.frombuffer(numbers, "<u4"))
+    """Counts, most of which are tiny, in a few bits each."""
+    return zlib.compress(_planes(np.frombuffer(numbers, "<u4")), 1)
 
 
-def _from_small(planes: bytes) -> bytes:
-    return _numbers(planes, "<u4").tobytes()
+def _from_small(data: bytes) -> bytes:
+    return _numbers(zlib.decompress(data), "<u4").tobytes()
 
 
 def _recoded(table: pa.Table, **columns: Callable[[bytes], bytes]) -> pa.Table:
