@@ -14,8 +14,8 @@ once after their history.
 
 The automaton of a whole corpus fits on no machine. Each block of documents
 builds the part that its texts can reach: it asks for the counts of its words
-and word pairs, then for those of the word triples that leave one of its
-two-word states. The state after a word depends on the last two words alone, so
+and word pairs, then for those of the word triples that can leave one of
+its two-word states. The state after a word depends on the last two words alone, so
 the walk takes all steps of a block at once.
 """
 
@@ -54,11 +54,16 @@ def _numbers(planes: bytes, kind: str) -> np.ndarray:
 
 
 def _gaps(keys: bytes) -> bytes:
-    return _planes(np.diff(np.frombuffer(keys, "<u8"), prepend=np.uint64(0)))
+    """Sorted keys as the gaps between them. The low five bytes of a gap are random, the others mostly small."""
+    planes = _planes(np.diff(np.frombuffer(keys, "<u8"), prepend=np.uint64(0)))
+    random = len(planes) // 8 * 5
+    return zlib.compress(planes[random:], 1) + planes[:random]
 
 
-def _from_gaps(planes: bytes) -> bytes:
-    return np.cumsum(_numbers(planes, "<u8"), dtype=np.uint64).tobytes()
+def _from_gaps(data: bytes) -> bytes:
+    high = zlib.decompressobj()
+    small = high.decompress(data)
+    return np.cumsum(_numbers(high.unused_data + small, "<u8"), dtype=np.uint64).tobytes()
 
 
 def _small(numbers: bytes) -> bytes:
@@ -106,6 +111,11 @@ class _Steps:
         return tx.mix(self.before(histories, _BEGIN) * np.uint64(3) + self.words)
 
 
+def _may_have_arc(history: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Where two words are a state and the pair that comes next was seen; no triple outlives its pairs."""
+    return (history >= STATE_COUNT) & (pairs > 0)
+
+
 def _tally(requested: pa.Table) -> pa.Table:
     """How many distinct keys of a shard have a count of so many bits, and the sum of these counts."""
     rows = []
@@ -147,7 +157,8 @@ def _scores(docs: pa.Table, answers: pa.Table) -> pa.Table:
     two = steps.before(pairs, 0.0)
     two[two < STATE_COUNT] = 0
     triples = np.zeros(len(two))
-    triples[two > 0] = counts.answered(answers, steps.triples[two > 0], _TRIPLES)
+    possible = _may_have_arc(two, pairs)
+    triples[possible] = counts.answered(answers, steps.triples[possible], _TRIPLES)
 
     single = (seen + 0.5) / (tokens_all + 0.5 * (distinct + 1))
     walked = single
@@ -201,7 +212,7 @@ def score_documents(docs: DataFrame, train: Column, id_column: str = "doc_id", t
     def ask_arcs(own: pa.Table, answers: pa.Table) -> pa.Table:
         steps = _Steps(own.column("text"))
         pairs = counts.answered(_recoded(answers, counts=_from_small), steps.pairs, _PAIRS)
-        return asked(own, steps, {_TRIPLES: steps.triples}, steps.before(pairs, 0) >= STATE_COUNT)
+        return asked(own, steps, {_TRIPLES: steps.triples}, _may_have_arc(steps.before(pairs, 0), pairs))
 
     short = by_block.applyInArrow(ask, counts.COUNTS).groupBy("shard")
     states = short.applyInArrow(_reply, counts.COUNTS)
