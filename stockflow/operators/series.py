@@ -55,13 +55,21 @@ def demand_series(demand: DataFrame, value: str = "demand_units") -> DataFrame:
     )
 
 
-def counted_lines(lines: DataFrame, start: str | None = None, end: str | None = None, columns: tuple[str, ...] = ()) -> DataFrame:
-    """The order lines that count towards demand: ``line_id``, ``sku_id``, the
-    UTC order day ``date``, ``quantity`` and ``columns``.
+#: Order lines per partition where copies are dropped; bounds the memory of a task.
+LINES_PER_PARTITION = 500_000
 
-    Each ``line_id`` counts once (re-sent copies are exact copies); lines with
-    NULL ``sku_id`` are left out. The day is the day of ``ordered_at``, however
-    late the line arrived.
+
+def line_partitions(lines: DataFrame) -> int:
+    """How many partitions the order lines need. Counting them reads no column."""
+    return max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), lines.count() // LINES_PER_PARTITION + 1)
+
+
+def dated_lines(lines: DataFrame, start: str | None = None, end: str | None = None, columns: tuple[str, ...] = ()) -> DataFrame:
+    """The order lines that count towards demand, re-sent copies included:
+    ``line_id``, ``sku_id``, the UTC order day ``date``, ``quantity`` and ``columns``.
+
+    Lines with NULL ``sku_id`` are left out. The day is the day of
+    ``ordered_at``, however late the line arrived.
     """
     day = utc_day(F.col("ordered_at"))
     dated = lines.where(F.col("sku_id").isNotNull())
@@ -72,17 +80,25 @@ def counted_lines(lines: DataFrame, start: str | None = None, end: str | None =
     if end is not None:
         last = F.lit(end).cast("date")
         dated = dated.where((F.col("ordered_at") < F.date_add(last, 2).cast("timestamp")) & (day <= last))
-    return dated.select("line_id", "sku_id", day.alias("date"), "quantity", *columns).distinct()
+    return dated.select("line_id", "sku_id", day.alias("date"), "quantity", *columns)
 
 
-def lines_daily_totals(lines: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
-    """The :func:`counted_lines` summed per ``sku_id`` and UTC order day.
+def lines_daily_totals(
+    lines: DataFrame, start: str | None = None, end: str | None = None, partitions: int | None = None
+) -> DataFrame:
+    """The :func:`dated_lines` summed per ``sku_id`` and UTC order day.
 
-    NULL quantities add nothing but the line still counts in ``n_lines``. Both
-    aggregations combine map-side, so a SKU holding a large share of all lines
-    costs no single task more than its share of one partition.
+    Each ``line_id`` counts once (re-sent copies are exact copies). NULL
+    quantities add nothing but the line still counts in ``n_lines``. Lines are
+    dealt by ``line_id`` and summed before they meet by SKU, so a SKU holding a
+    large share of all lines costs no single task more than others.
+    ``partitions`` (:func:`line_partitions`) fixes how many tasks share them:
+    left to their size in bytes, which compression makes small, too many lines
+    would meet in one task.
     """
-    return counted_lines(lines, start, end).groupBy("sku_id", "date").agg(
+    dated = dated_lines(lines, start, end)
+    once = (dated.repartition(partitions, "line_id") if partitions else dated).distinct()
+    return once.groupBy("sku_id", "date").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("quantity").alias("demand_units"),
     )
@@ -95,7 +111,7 @@ def demand_calendar(lines: DataFrame, dim_sku: DataFrame, start: str, end: str)
     the sum of quantity of that SKU's lines ordered on that UTC day (ids
     match exactly), 0 if there are none. Negative quantities subtract.
     """
-    totals = lines_daily_totals(lines, start, end).select("sku_id", "date", "demand_units")
+    totals = lines_daily_totals(lines, start, end, line_partitions(lines)).select("sku_id", "date", "demand_units")
     days = F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))
     calendar = dim_sku.select("sku_id").where(F.col("sku_id").isNotNull()).select(
         "sku_id", F.explode(days).alias("date")

@@ -26,7 +26,7 @@ from stockflow.operators.policy import (
 from stockflow.operators.replay import least_reorder_point
 from stockflow.operators.replay import policy_replay as _replay
 from stockflow.operators.series import demand_calendar as _calendar
-from stockflow.operators.series import counted_lines, demand_series, spread_by_sku
+from stockflow.operators.series import dated_lines, demand_series, spread_by_sku
 from stockflow.plans import inputs
 from stockflow.session import output_root
 from stockflow.sources import raw
@@ -124,7 +124,7 @@ def order_shortfalls(
     have left short, with the units and margin missed."""
     lines, dim = raw.read_demand_lines(spark, data_dir), inputs.dim_sku(spark, data_dir)
     replayed = replay_fitted_policy(_lines_series(lines, dim, start, end), dim)
-    return shortfalls.order_shortfalls(counted_lines(lines, start, end, ("order_ref", "ordered_at")), replayed, dim)
+    return shortfalls.order_shortfalls(dated_lines(lines, start, end, ("order_ref", "ordered_at")).distinct(), replayed, dim)
 
 
 def lines_backtest(

@@ -7,7 +7,7 @@ import datetime as dt
 import math
 
 from stockflow import schema as S
-from stockflow.operators import cleaning
+from stockflow.operators import cleaning, series
 from stockflow.operators.croston import croston_demand_rate
 from stockflow.operators.lines import demand_line_quarantine, late_line_report
 from stockflow.operators.series import demand_calendar, demand_series
@@ -85,3 +85,13 @@ def test_calendar_and_quarantine(spark):
     assert quarantine == {1: (2, "resent"), 3: (1, "null_quantity"), 4: (1, "unknown_sku"), 5: (1, "null_sku")}
     late = {r.date.day: (r.n_lines, r.n_late, r.late_quantity) for r in late_line_report(lines).collect() if r.date.year == 2026}
     assert late[1] == (2, 1, 2.0)
+
+
+def test_order_lines_never_meet_in_fewer_tasks_than_they_need(spark, monkeypatch):
+    monkeypatch.setattr(series, "LINES_PER_PARTITION", 100)
+    rows = [(i % 1500, "SO-1", "A", dt.datetime(2026, 1, 1 + i % 3, 9, tzinfo=dt.timezone.utc), None, 1.0, "web", None) for i in range(3000)]
+    lines = spark.createDataFrame(rows, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.RAW_DEMAND_LINES_SCHEMA))
+    assert series.line_partitions(lines) == 31
+    found = demand_calendar(lines, spark.createDataFrame([("A",)], "sku_id string"), "2026-01-01", "2026-01-04")
+    assert sorted(r.demand_units for r in found.collect()) == [0.0, 500.0, 500.0, 500.0]
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
