@@ -124,7 +124,7 @@ def order_shortfalls(
     have left short, with the units and margin missed."""
     lines, dim = raw.read_demand_lines(spark, data_dir), inputs.dim_sku(spark, data_dir)
     replayed = replay_fitted_policy(_lines_series(lines, dim, start, end), dim)
-    return shortfalls.order_shortfalls(dated_lines(lines, start, end, ("order_ref", "ordered_at")).distinct(), replayed, dim)
+    return shortfalls.order_shortfalls(dated_lines(lines, start, end, ("order_ref", "ordered_at")), replayed, dim)
 
 
 def lines_backtest(

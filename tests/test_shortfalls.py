@@ -64,3 +64,14 @@ def test_lines_are_served_first_come_first_served(spark):
 def test_nothing_short(spark):
     frame = spark.createDataFrame([], "sku_id string, date date, units_sold double, stockout_units double")
     assert order_shortfalls(spark.createDataFrame([], LINES), frame, catalogue(spark)).collect() == []
+
+
+def test_copies_are_dropped_in_the_only_shuffle_of_whole_lines(spark):
+    at = dt.datetime(2026, 1, 5, 9, tzinfo=dt.timezone.utc)
+    lines = spark.createDataFrame([(i % 20, "A", DAY, 2.0, f"SO-{i % 4}", at) for i in range(60)], LINES)
+    frame = spark.createDataFrame([("A", DAY, 30.0, 10.0)], "sku_id string, date date, units_sold double, stockout_units double")
+    found = order_shortfalls(lines, frame, catalogue(spark))
+    assert sum(r["short_units"] for r in found.collect()) == 10.0 and sum(r["n_lines"] for r in found.collect()) == 20
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    dealt = [x for x in plan.splitlines() if "REPARTITION_BY_NUM" in x]
+    assert sorted("ReusedExchange" in x for x in dealt) == [False, True]
